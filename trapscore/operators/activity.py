@@ -155,3 +155,13 @@ def anomaly_devices(events: DataFrame, z_limit: float = 3.0, min_days: int = 8)
     return (m.withColumn("_sd", sd).withColumn("z", F.when(F.col("_sd") > 0, z))
              .filter(F.col("z").isNotNull() & (F.abs("z") >= z_limit))
              .select("device", "day", "day_mean", "z", "events"))
+
+
+# DuckDB statement of the decision mix (tables as views by name).
+DECISION_MIX_BY_DEVICE_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, device_id, image_decision
+           FROM score_events),
+c AS (SELECT lower(trim(device_id)) AS device, lower(trim(image_decision)) AS decision, count(*) AS events
+      FROM r GROUP BY 1, 2)
+SELECT device, decision, events, events / sum(events) OVER (PARTITION BY device) AS share FROM c
+"""

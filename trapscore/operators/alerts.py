@@ -92,3 +92,19 @@ def encode_alerts(alerts: DataFrame) -> DataFrame:
                       {"ignoreNullFields": "false"})
     return alerts.select("source_partition", "source_offset",
                          F.col("record_key").alias("key"), value.alias("value"))
+
+
+# DuckDB statement of the same selection over the event archive (tables as views by name).
+LOW_CONFIDENCE_SQL = """
+SELECT DISTINCT source_topic, source_partition, source_offset, UUID, device_id, model_id,
+       image_decision, experiment_id, coalesce(probability, 0.0) AS probability
+FROM score_events
+WHERE coalesce(probability, 0.0) < 0.3
+"""
+
+EXCLUDE_DECISION_SQL = """
+SELECT DISTINCT source_topic, source_partition, source_offset, UUID, device_id, model_id,
+       image_decision, experiment_id, coalesce(probability, 0.0) AS probability
+FROM score_events
+WHERE coalesce(probability, 0.0) < 0.3 AND image_decision IS DISTINCT FROM 'Deleted'
+"""

@@ -182,11 +182,24 @@ def classify_records(records: DataFrame) -> DataFrame:
                .when(~types_ok, F.lit(REASON_BAD_TYPE)))
     return (df.withColumn("reason", reason)
               .withColumn("valid", F.col("reason").isNull())
+              .withColumn("invalid", F.col("reason").isNotNull())
               .withColumn("_event", F.struct(*values))
               .withColumn("_unknown_fields", unknown)
               .drop("_parsed"))
 
 
+def keep_where(df: DataFrame, flag: str) -> DataFrame:
+    """Rows whose boolean column ``flag`` is true, without re-parsing payloads.
+
+    A plain filter on a column derived from ``from_json`` is pushed below the
+    projection that computes it, and the parse would then run twice (once in
+    the filter, once in the projection). Selecting the rows through a
+    generator keeps the parse in one projection underneath.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return df.select(F.inline(F.filter(F.array(row), lambda r: F.coalesce(r[flag], F.lit(False)))))
+
+
 def events_of(classified: DataFrame) -> DataFrame:
     """Envelope and typed fields of classified records (filter on ``valid`` first)."""
     return classified.select(*ENVELOPE_COLUMNS, *[F.col(f"_event.`{f}`").alias(f) for f in EVENT_FIELDS])
@@ -194,13 +207,12 @@ def events_of(classified: DataFrame) -> DataFrame:
 
 def decode_events(records: DataFrame) -> DataFrame:
     """Typed events of the valid records: envelope plus the 15 fields."""
-    return events_of(classify_records(records).filter("valid"))
+    return events_of(keep_where(classify_records(records), "valid"))
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:
     """Invalid records with the original bytes and a reason."""
-    return (classify_records(records).filter(~F.col("valid"))
-            .select(*RECORD_COLUMNS, "reason"))
+    return keep_where(classify_records(records), "invalid").select(*RECORD_COLUMNS, "reason")
 
 
 def validate_events_fail(records: DataFrame) -> DataFrame:
@@ -220,8 +232,7 @@ def validate_events_fail(records: DataFrame) -> DataFrame:
 
 def reject_report(records: DataFrame) -> DataFrame:
     """Daily counts of rejected records per reason; copies in ``records`` count once."""
-    q = distinct_records(classify_records(records).filter(~F.col("valid")),
-                         ["record_ts", "reason"])
+    q = distinct_records(keep_where(classify_records(records), "invalid"), ["record_ts", "reason"])
     return (q.groupBy(utc_day("record_ts").alias("day"), "reason")
              .agg(F.count(F.lit(1)).alias("records"),
                   F.count_distinct("source_partition").alias("partitions")))
@@ -229,7 +240,7 @@ def reject_report(records: DataFrame) -> DataFrame:
 
 def unknown_field_report(records: DataFrame) -> DataFrame:
     """Top-level payload keys outside the event schema, with counts and first/last sighting."""
-    c = distinct_records(classify_records(records).filter("_is_object"),
+    c = distinct_records(keep_where(classify_records(records), "_is_object"),
                          ["record_ts", "_unknown_fields"])
     fields = c.select("record_ts", F.explode(F.array_distinct("_unknown_fields")).alias("field_name"))
     return (fields.groupBy("field_name")

@@ -185,3 +185,36 @@ def drift_psi(events: DataFrame, reference_days: int = 7, bins: int = 10,
     return (full.groupBy("model", "day", "n")
                 .agg(F.sum((cb - rb) * F.log(cb / rb)).alias("psi"))
                 .select("model", "day", "n", "psi"))
+
+
+# DuckDB statements of the per-model reports (tables as views by name).
+ALERT_RATE_BY_MODEL_DAY_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, model_id, record_ts, probability
+           FROM score_events)
+SELECT lower(trim(model_id)) AS model, CAST(make_timestamp(epoch_us(record_ts)) AS DATE) AS day,
+       count(*) AS events,
+       count(*) FILTER (WHERE coalesce(probability, 0.0) < 0.3) AS alerts,
+       count(*) FILTER (WHERE isnan(probability)) AS nan_events,
+       count(*) FILTER (WHERE coalesce(probability, 0.0) < 0.3) / count(*) AS alert_rate
+FROM r GROUP BY 1, 2
+"""
+
+THRESHOLD_SWEEP_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, model_id, probability
+           FROM score_events),
+t AS (SELECT k / 20.0 AS threshold FROM range(1, 20) AS g(k))
+SELECT model_id, threshold, count(*) AS events,
+       count(*) FILTER (WHERE coalesce(probability, 0.0) < threshold) AS alerts,
+       count(*) FILTER (WHERE coalesce(probability, 0.0) < threshold) / count(*) AS alert_share
+FROM r, t GROUP BY model_id, threshold
+"""
+
+TOP_DEVICES_BY_ALERTS_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, device_id, record_ts
+           FROM score_events
+           WHERE coalesce(probability, 0.0) < 0.3 AND device_id IS NOT NULL),
+c AS (SELECT CAST(make_timestamp(epoch_us(record_ts)) AS DATE) AS day, device_id, count(*) AS alerts
+      FROM r GROUP BY 1, 2),
+n AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY alerts DESC, device_id) AS rank FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, device_id, alerts FROM n WHERE rank <= 10
+"""

@@ -198,3 +198,57 @@ def summary_diff(events: DataFrame, window_minutes: int = 1,
                        (F.col("_kept_sum") / F.when(F.col("dropped_count") > 0,
                                                     F.col("dropped_count"))).alias("dropped_mean"),
                        (F.col("kept_count") - F.col("dropped_count")).alias("late_records")))
+
+
+# DuckDB statements of the window summaries (tables as views by name, one-minute windows).
+_RECORDS_SQL = """
+WITH r AS (
+  SELECT DISTINCT source_topic, source_partition, source_offset, epoch_us(record_ts) AS us,
+         device_id, model_id, image_decision, experiment_id, probability
+  FROM score_events),
+k AS (
+  SELECT *, coalesce(device_id, 'null') || '-group-' || coalesce(model_id, 'null') || '-group-'
+            || coalesce(image_decision, 'null') AS group_key,
+         (us // 60000000) * 60000000 AS ws,
+         max(us) OVER (PARTITION BY source_topic, source_partition ORDER BY source_offset
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock_us
+  FROM r)
+"""
+
+WITH_GROUP_KEY_SQL = _RECORDS_SQL + """
+SELECT source_topic, source_partition, source_offset, group_key FROM k
+"""
+
+WINDOW_STATS_SQL = _RECORDS_SQL + """
+SELECT group_key, make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end,
+       count(*) AS event_count, sum(coalesce(probability, 0.0)) AS total_probability,
+       sum(coalesce(probability, 0.0)) / count(*) AS average_probability
+FROM k GROUP BY group_key, ws
+"""
+
+LAST_ATTRIBUTES_SQL = _RECORDS_SQL + """
+SELECT group_key, make_timestamp(ws) AS window_start,
+       arg_max_null(experiment_id, struct_pack(o := source_offset, p := source_partition)) AS experiment_id,
+       arg_max_null(device_id, struct_pack(o := source_offset, p := source_partition)) AS device_id,
+       arg_max_null(image_decision, struct_pack(o := source_offset, p := source_partition)) AS image_decision
+FROM k GROUP BY group_key, ws
+"""
+
+BUILD_SUMMARIES_SQL = _RECORDS_SQL + """
+SELECT group_key,
+       arg_max_null(device_id, struct_pack(o := source_offset, p := source_partition)) AS device_id,
+       arg_max_null(experiment_id, struct_pack(o := source_offset, p := source_partition)) AS experiment_id,
+       arg_max_null(image_decision, struct_pack(o := source_offset, p := source_partition)) AS image_decision,
+       make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end,
+       sum(coalesce(probability, 0.0)) / count(*) AS average_probability, count(*) AS event_count
+FROM k
+WHERE clock_us IS NULL OR ws + 60000000 > clock_us
+GROUP BY group_key, ws
+"""
+
+LATE_RECORDS_SQL = _RECORDS_SQL + """
+SELECT source_topic, source_partition, source_offset, make_timestamp(us) AS record_ts,
+       make_timestamp(ws) AS window_start, make_timestamp(clock_us) AS clock_ts, group_key
+FROM k
+WHERE clock_us IS NOT NULL AND ws + 60000000 <= clock_us
+"""

@@ -58,3 +58,13 @@ def redelivery_groups(events: DataFrame) -> DataFrame:
 def dedup_redeliveries(events: DataFrame) -> DataFrame:
     return redelivery_groups(events).select(
         "UUID", "record_ts", "_first.source_partition", "_first.source_offset", "deliveries")
+
+
+# DuckDB statement of the offset coverage of the dump (tables as views by name).
+OFFSET_COVERAGE_SQL = """
+SELECT source_topic, source_partition, min(source_offset) AS min_offset, max(source_offset) AS max_offset,
+       count(DISTINCT source_offset) AS records, count(*) - count(DISTINCT source_offset) AS copied_rows,
+       max(source_offset) - min(source_offset) + 1 - count(DISTINCT source_offset) AS missing_offsets,
+       make_timestamp(min(epoch_us(record_ts))) AS min_ts, make_timestamp(max(epoch_us(record_ts))) AS max_ts
+FROM score_records GROUP BY 1, 2
+"""
