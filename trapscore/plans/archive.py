@@ -164,6 +164,11 @@ def sampled_event_audit(spark: SparkSession, base: str) -> DataFrame:
     return sampling.sampled_event_audit(_events(spark, base))
 
 
+def device_clustering(spark: SparkSession, base: str) -> DataFrame:
+    from trapscore.operators.clustering import device_clustering as cluster
+    return cluster(_events(spark, base), read_devices(spark, base))
+
+
 # Annotations -----------------------------------------------------------------
 
 def annotation_consensus(spark: SparkSession, base: str) -> DataFrame:
@@ -190,6 +195,16 @@ def calibration_curve(spark: SparkSession, base: str) -> DataFrame:
     return annotations.calibration_curve(_events(spark, base), read_annotations(spark, base))
 
 
+def platt_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Fit the per-model calibration and store the coefficients as a table."""
+    from trapscore.operators.calibration import platt_calibration as fit
+    from trapscore.session import run_folder
+    labelled = annotations.labelled_events(_events(spark, base), read_annotations(spark, base))
+    folder = run_folder(spark, "platt_calibration")
+    fit(labelled).write.mode("overwrite").parquet(f"{folder}/coefficients")
+    return spark.read.parquet(f"{folder}/coefficients")
+
+
 def alert_threshold_tuning(spark: SparkSession, base: str) -> DataFrame:
     return annotations.alert_threshold_tuning(_events(spark, base), read_annotations(spark, base))
 
