@@ -175,6 +175,11 @@ def annotation_consensus(spark: SparkSession, base: str) -> DataFrame:
     return annotations.annotation_consensus(read_annotations(spark, base))
 
 
+def label_noise_em(spark: SparkSession, base: str) -> DataFrame:
+    from trapscore.operators.label_noise import label_noise_em as estimate
+    return estimate(read_annotations(spark, base))
+
+
 def annotator_agreement(spark: SparkSession, base: str) -> DataFrame:
     return annotations.annotator_agreement(read_annotations(spark, base))
 
