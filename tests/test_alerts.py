@@ -17,7 +17,7 @@ SCHEMA = ", ".join(["record_key string", "record_ts timestamp", "source_topic st
                     "probability double", "image_store_delete_time string", "image_decision string",
                     "device_id string", "experiment_id string", "user_id string", "flattened_scores string"])
 
-# probability, decision, alert at 0.3, at 0.5, at 0.3 excluding 'Deleted'
+# Events made up for the test: probability, decision, alert at 0.3, at 0.5, at 0.3 excluding Deleted.
 TABLE = [
     (0.29, "Save", True, True, True),
     (0.3, "Save", False, True, False),

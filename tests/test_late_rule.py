@@ -14,7 +14,7 @@ T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 SCHEMA = ("source_topic string, source_partition int, source_offset long, record_ts timestamp, "
           "device_id string, model_id string, image_decision string, experiment_id string, probability double")
 
-# offset, seconds after T0, device, model, decision, experiment, probability
+# Records made up for the test: offset, seconds after T0, device, model, decision, experiment, probability.
 SEQUENCE = [
     (0, 10, "d1", "m1", "Save", "e1", 0.25),
     (1, 59.999, "d1", "m1", "Save", "e1", 0.5),
