@@ -36,15 +36,19 @@ def with_partition_clock(df: DataFrame, chunk_offsets: int = CHUNK_OFFSETS,
     offset and would otherwise see each other).
     """
     keys = SCOPE + ["_chunk"]
-    chunked = (df.withColumn("_chunk", F.floor(F.col("source_offset") / F.lit(chunk_offsets)))
-                 .repartition(*keys))
+    with_chunk = df.withColumn("_chunk", F.floor(F.col("source_offset") / F.lit(chunk_offsets)))
+    chunked = with_chunk.repartition(*keys)
     if dedupe:
-        chunked = chunked.dropDuplicates(keys + ["source_offset"])
+        # Copies agree in every column: a distinct over the rows keeps one per offset.
+        chunked = chunked.distinct()
     in_chunk = Window.partitionBy(*keys).orderBy("source_offset").rowsBetween(
         Window.unboundedPreceding, -1)
     scanned = chunked.withColumn("_clock_in_chunk", F.max("record_ts").over(in_chunk))
 
-    chunk_max = chunked.groupBy(*keys).agg(F.max("record_ts").alias("_chunk_max"))
+    # Copies cannot change a maximum, so the per-chunk maxima come straight from the
+    # input with a map-side partial aggregate: only one row per chunk and task is shuffled.
+    chunk_max = (with_chunk.select(*keys, "record_ts")
+                 .groupBy(*keys).agg(F.max("record_ts").alias("_chunk_max")))
     earlier = Window.partitionBy(*SCOPE).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = chunk_max.select(*keys, F.max("_chunk_max").over(earlier).alias("_clock_before"))
 

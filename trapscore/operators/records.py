@@ -14,11 +14,17 @@ from trapscore.schemas import IDENTITY
 
 
 def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per record identity, optionally after projecting ``columns``."""
+    """One row per record identity, optionally after projecting ``columns``.
+
+    Copies agree in every column, so a plain ``distinct`` over the projection
+    keeps exactly one row per identity. It plans as a hash aggregate keyed by
+    all columns (partial before the shuffle), where keeping one row per
+    identity with ``first`` over string columns would need a sort aggregate.
+    """
     if columns is not None:
         keep = list(dict.fromkeys(IDENTITY + list(columns)))
         df = df.select(*keep)
-    return df.dropDuplicates(IDENTITY)
+    return df.distinct()
 
 
 def distinct_records_by(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -28,7 +34,7 @@ def distinct_records_by(df: DataFrame, keys: list[str]) -> DataFrame:
     following group-by on ``keys`` then needs no further shuffle. Use for
     high-cardinality keys only: a low-cardinality key would concentrate rows.
     """
-    return df.repartition(*keys).dropDuplicates(list(keys) + IDENTITY)
+    return df.repartition(*keys).distinct()
 
 
 def project(df: DataFrame, *columns: str | Column) -> DataFrame:

@@ -87,8 +87,9 @@ def start_heartbeat(events: DataFrame, table: str, checkpoint: str, silence_minu
     trigger recomputes the silent set against the largest record time seen,
     so a camera appears when it turns silent and leaves when it reports again.
     """
-    last = (events.filter(F.col("device_id").isNotNull())
-                  .groupBy(device_norm().alias("device")).agg(F.max("record_ts").alias("last_ts")))
+    # Records without a camera id still move the clock, so they stay in the aggregate
+    # (as the null group) and are left out of the output only.
+    last = events.groupBy(device_norm().alias("device")).agg(F.max("record_ts").alias("last_ts"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         silent = silent_devices(batch, silence_minutes)
@@ -103,6 +104,6 @@ def start_heartbeat(events: DataFrame, table: str, checkpoint: str, silence_minu
 def silent_devices(last_seen: DataFrame, silence_minutes: int = 60) -> DataFrame:
     """Cameras whose latest record is more than the limit before the latest record of all."""
     now = last_seen.select(F.max("last_ts")).scalar()
-    j = last_seen.withColumn("_now", now)
+    j = last_seen.withColumn("_now", now).filter(F.col("device").isNotNull())
     return (j.filter(F.unix_micros("_now") - F.unix_micros("last_ts") > F.lit(silence_minutes * MICROS_PER_MINUTE))
              .select("device", "last_ts", (seconds_between("_now", "last_ts") / 60.0).alias("silent_minutes")))
