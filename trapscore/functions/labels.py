@@ -21,14 +21,18 @@ from pyspark.sql.types import StringType
 from trapscore.functions.columns import col
 
 
-@F.pandas_udf(StringType())
-def nfc(values: pd.Series) -> pd.Series:
+def _nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC of each string; nulls stay null."""
     uniques = values.dropna().unique()
     mapping = {v: unicodedata.normalize("NFC", v) for v in uniques}
     return values.map(mapping)
 
 
+# Declared non-deterministic only so that the optimizer never copies the call into a
+# pushed-down filter: the Python step then runs once per row, not once per reference.
+nfc = F.pandas_udf(_nfc, StringType()).asNondeterministic()
+
+
 def species_norm(c: str | Column = "label") -> Column:
     """NFC, trimmed, lower-cased, inner spaces to '_'."""
     return F.regexp_replace(F.lower(F.trim(nfc(col(c)))), " ", "_")

@@ -165,3 +165,23 @@ c AS (SELECT lower(trim(device_id)) AS device, lower(trim(image_decision)) AS de
       FROM r GROUP BY 1, 2)
 SELECT device, decision, events, events / sum(events) OVER (PARTITION BY device) AS share FROM c
 """
+
+DEVICE_ACTIVITY_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, device_id, record_ts, UUID,
+                  coalesce(probability, 0.0) AS p, image_decision FROM score_events)
+SELECT lower(trim(device_id)) AS device, CAST(make_timestamp(epoch_us(record_ts)) AS DATE) AS day,
+       count(*) AS events, count(DISTINCT upper(UUID)) AS distinct_images,
+       avg(p) FILTER (WHERE NOT isnan(p)) AS mean_probability,
+       count(*) FILTER (WHERE lower(trim(image_decision)) = 'deleted') / count(*) AS deleted_share,
+       make_timestamp(min(epoch_us(record_ts))) AS first_ts, make_timestamp(max(epoch_us(record_ts))) AS last_ts
+FROM r GROUP BY 1, 2
+"""
+
+DEVICE_SILENCE_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT lower(trim(device_id)) AS device, epoch_us(record_ts) AS us
+           FROM score_events WHERE device_id IS NOT NULL),
+g AS (SELECT device, lag(us) OVER (PARTITION BY device ORDER BY us) AS prev, us FROM t)
+SELECT device, make_timestamp(prev) AS gap_start, make_timestamp(us) AS gap_end,
+       (us - prev) / 3600000000.0 AS gap_hours
+FROM g WHERE prev IS NOT NULL AND us - prev > 6 * 3600000000
+"""

@@ -218,3 +218,78 @@ c AS (SELECT CAST(make_timestamp(epoch_us(record_ts)) AS DATE) AS day, device_id
 n AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY alerts DESC, device_id) AS rank FROM c)
 SELECT day, CAST(rank AS INTEGER) AS rank, device_id, alerts FROM n WHERE rank <= 10
 """
+
+MODEL_COMPARISON_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, model_id,
+                  coalesce(probability, 0.0) AS p FROM score_events)
+SELECT lower(trim(model_id)) AS model, count(*) AS events,
+       count(*) FILTER (WHERE isnan(p)) AS nan_events,
+       count(*) FILTER (WHERE p < 0 OR p > 1) AS out_of_range,
+       avg(p) FILTER (WHERE NOT isnan(p)) AS mean_probability,
+       stddev_samp(p) FILTER (WHERE NOT isnan(p)) AS stddev_probability,
+       min(p) FILTER (WHERE NOT isnan(p)) AS min_probability,
+       max(p) FILTER (WHERE NOT isnan(p)) AS max_probability,
+       count(*) FILTER (WHERE p < 0.3) / count(*) AS alert_rate
+FROM r GROUP BY 1
+"""
+
+DAILY_MEAN_SHIFT_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, model_id, record_ts,
+                  coalesce(probability, 0.0) AS p FROM score_events WHERE model_id IS NOT NULL),
+d AS (SELECT lower(trim(model_id)) AS model, CAST(make_timestamp(epoch_us(record_ts)) AS DATE) AS day,
+             count(*) AS events, avg(p) AS mean_probability
+      FROM r WHERE NOT isnan(p) GROUP BY 1, 2)
+SELECT d.model, d.day, d.events, d.mean_probability, y.mean_probability AS previous_mean,
+       d.mean_probability - y.mean_probability AS shift
+FROM d LEFT JOIN d AS y ON y.model = d.model AND y.day = d.day - INTERVAL 1 DAY
+"""
+
+ALERTS_PER_WINDOW_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, epoch_us(record_ts) AS us,
+                  device_id, model_id, image_decision, probability FROM score_events)
+SELECT coalesce(device_id, 'null') || '-group-' || coalesce(model_id, 'null') || '-group-'
+         || coalesce(image_decision, 'null') AS group_key,
+       make_timestamp(us // 3600000000 * 3600000000) AS window_start,
+       make_timestamp(us // 3600000000 * 3600000000 + 3600000000) AS window_end,
+       count(*) AS events, count(*) FILTER (WHERE coalesce(probability, 0.0) < 0.3) AS alerts,
+       count(*) FILTER (WHERE coalesce(probability, 0.0) < 0.3) / count(*) AS alert_share
+FROM r GROUP BY 1, 2, 3
+"""
+
+ALERT_BURSTS_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, device_id, model_id,
+                  epoch_us(record_ts) AS us FROM score_events WHERE coalesce(probability, 0.0) < 0.3)
+SELECT device_id, make_timestamp(us // 600000000 * 600000000) AS window_start, count(*) AS alerts,
+       make_timestamp(min(us)) AS first_alert_ts, make_timestamp(max(us)) AS last_alert_ts,
+       count(DISTINCT model_id) AS models
+FROM r GROUP BY 1, 2 HAVING count(*) >= 5
+"""
+
+FIRST_ALERT_PER_EXPERIMENT_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, experiment_id, device_id,
+                  epoch_us(record_ts) AS us, coalesce(probability, 0.0) AS probability
+           FROM score_events WHERE coalesce(probability, 0.0) < 0.3 AND experiment_id IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY experiment_id ORDER BY us, source_partition, source_offset) AS k,
+             count(*) OVER (PARTITION BY experiment_id) AS alerts FROM r)
+SELECT experiment_id, make_timestamp(us) AS record_ts, source_partition, source_offset, device_id,
+       probability, alerts
+FROM n WHERE k = 1
+"""
+
+LABEL_DISTRIBUTION_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, model_id, record_ts, label
+           FROM score_events),
+s AS (SELECT lower(trim(model_id)) AS model, CAST(make_timestamp(epoch_us(record_ts)) AS DATE) AS day,
+             regexp_replace(lower(trim(nfc_normalize(label))), ' ', '_', 'g') AS species
+      FROM r),
+c AS (SELECT model, day, species, count(*) AS events FROM s GROUP BY 1, 2, 3)
+SELECT model, day, species, events, events / sum(events) OVER (PARTITION BY model, day) AS share FROM c
+"""
+
+LABEL_VOCABULARY_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, model_id, label
+           FROM score_events WHERE label IS NOT NULL)
+SELECT regexp_replace(lower(trim(nfc_normalize(label))), ' ', '_', 'g') AS species, count(*) AS events,
+       count(DISTINCT label) AS spellings, count(DISTINCT lower(trim(model_id))) AS models
+FROM r GROUP BY 1
+"""

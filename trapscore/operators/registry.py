@@ -108,3 +108,67 @@ def site_hourly_summary(events: DataFrame, devices: DataFrame,
              .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("_dev").alias("devices"),
                   F.avg(F.when(~F.isnan(p), p)).alias("mean_probability"),
                   F.count_if(is_alert(threshold)).alias("alerts")))
+
+
+# DuckDB statements of the registry checks (tables as views by name).
+UNKNOWN_DEVICES_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, device_id, record_ts FROM score_events)
+SELECT lower(trim(device_id)) AS device, count(*) AS events,
+       make_timestamp(min(epoch_us(record_ts))) AS first_ts, make_timestamp(max(epoch_us(record_ts))) AS last_ts,
+       count(DISTINCT device_id) AS variants
+FROM r
+WHERE device_id IS NULL
+   OR lower(trim(device_id)) NOT IN (SELECT lower(trim(device_id)) FROM camera_devices)
+GROUP BY 1
+"""
+
+EXPERIMENT_CONSISTENCY_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, experiment_id, device_id, record_ts
+           FROM score_events WHERE experiment_id IS NOT NULL),
+j AS (SELECT r.*, e.device_id AS reg_device, e.started_at, e.ended_at, e.experiment_id AS reg_id
+      FROM r LEFT JOIN experiments e ON e.experiment_id = r.experiment_id),
+p AS (SELECT *, CASE
+        WHEN reg_id IS NULL THEN 'unknown_experiment'
+        WHEN device_id IS NULL OR lower(trim(device_id)) <> lower(trim(reg_device)) THEN 'device_mismatch'
+        WHEN record_ts < started_at OR (ended_at IS NOT NULL AND record_ts >= ended_at) THEN 'outside_period'
+      END AS problem FROM j)
+SELECT source_topic, source_partition, source_offset, experiment_id, device_id,
+       make_timestamp(epoch_us(record_ts)) AS record_ts, problem
+FROM p WHERE problem IS NOT NULL
+"""
+
+EXPERIMENT_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, experiment_id, device_id, record_ts,
+                  coalesce(probability, 0.0) AS p FROM score_events WHERE experiment_id IS NOT NULL),
+a AS (SELECT e.experiment_id, count(*) AS events, count(DISTINCT lower(trim(r.device_id))) AS devices,
+             make_timestamp(min(epoch_us(r.record_ts))) AS first_ts, make_timestamp(max(epoch_us(r.record_ts))) AS last_ts,
+             avg(p) FILTER (WHERE NOT isnan(p)) AS mean_probability,
+             count(*) FILTER (WHERE p < 0.3) AS alerts,
+             count(*) FILTER (WHERE r.record_ts < e.started_at OR (e.ended_at IS NOT NULL AND r.record_ts >= e.ended_at))
+               AS outside_period
+      FROM r JOIN experiments e ON e.experiment_id = r.experiment_id GROUP BY 1)
+SELECT e.experiment_id, e.model_id, e.user_id, coalesce(a.events, 0) AS events, coalesce(a.devices, 0) AS devices,
+       a.first_ts, a.last_ts, a.mean_probability, coalesce(a.alerts, 0) AS alerts,
+       coalesce(a.outside_period, 0) AS outside_period
+FROM experiments e LEFT JOIN a ON a.experiment_id = e.experiment_id
+"""
+
+RETIRED_DEVICE_EVENTS_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, device_id, record_ts
+           FROM score_events WHERE device_id IS NOT NULL)
+SELECT d.device_id, make_timestamp(epoch_us(d.retired_at)) AS retired_at, count(*) AS events_after,
+       make_timestamp(min(epoch_us(r.record_ts))) AS first_after, make_timestamp(max(epoch_us(r.record_ts))) AS last_after
+FROM camera_devices d JOIN r ON lower(trim(r.device_id)) = lower(trim(d.device_id))
+WHERE d.retired_at IS NOT NULL AND r.record_ts >= d.retired_at
+GROUP BY d.device_id, d.retired_at
+"""
+
+SITE_HOURLY_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, device_id, record_ts,
+                  coalesce(probability, 0.0) AS p FROM score_events WHERE device_id IS NOT NULL)
+SELECT d.site_id, make_timestamp(epoch_us(r.record_ts) // 3600000000 * 3600000000) AS hour, count(*) AS events,
+       count(DISTINCT lower(trim(d.device_id))) AS devices,
+       avg(p) FILTER (WHERE NOT isnan(p)) AS mean_probability, count(*) FILTER (WHERE p < 0.3) AS alerts
+FROM r JOIN camera_devices d ON lower(trim(r.device_id)) = lower(trim(d.device_id))
+GROUP BY 1, 2
+"""

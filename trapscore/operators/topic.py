@@ -68,3 +68,12 @@ SELECT source_topic, source_partition, min(source_offset) AS min_offset, max(sou
        make_timestamp(min(epoch_us(record_ts))) AS min_ts, make_timestamp(max(epoch_us(record_ts))) AS max_ts
 FROM score_records GROUP BY 1, 2
 """
+
+HOT_KEYS_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, CAST(record_key AS VARCHAR) AS record_key
+           FROM score_records),
+c AS (SELECT source_partition, record_key, count(*) AS records FROM r GROUP BY 1, 2),
+s AS (SELECT *, sum(records) OVER (PARTITION BY source_partition) AS partition_records FROM c)
+SELECT source_partition, record_key, records, records / partition_records AS share, partition_records
+FROM s WHERE records / partition_records >= 0.05
+"""
