@@ -137,3 +137,80 @@ def alert_threshold_tuning(events: DataFrame, annotations: DataFrame, steps: int
     best = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("f1"), "threshold"))
     return (scored.withColumn("_r", best).filter(F.col("_r") == 1)
                   .select("model", "threshold", "precision", "recall", "f1", "labelled", "wrong"))
+
+
+# DuckDB statements of the annotation reports (tables as views by name).
+_VOTES_SQL = """
+WITH latest AS (
+  SELECT upper(UUID) AS img, annotator_id, max(struct_pack(t := annotated_at, i := annotation_id)) AS _k
+  FROM image_annotations GROUP BY 1, 2),
+last_rows AS (
+  SELECT upper(a.UUID) AS img, a.annotator_id, a.label, a.annotator_role AS role
+  FROM image_annotations a
+  JOIN latest l ON upper(a.UUID) = l.img AND a.annotator_id = l.annotator_id
+   AND a.annotated_at = l._k.t AND a.annotation_id = l._k.i),
+votes AS (
+  SELECT img, annotator_id, role, regexp_replace(lower(trim(nfc_normalize(label))), ' ', '_', 'g') AS species
+  FROM last_rows),
+v AS (SELECT * FROM votes WHERE species IS NOT NULL AND species <> 'unsure'),
+per AS (SELECT img, species, count(*) AS n, count(*) FILTER (WHERE role = 'expert') AS experts FROM v GROUP BY 1, 2),
+tops AS (SELECT img, sum(n) AS votes, sum(experts) AS expert_votes, max(n) AS top FROM per GROUP BY 1),
+rk AS (SELECT img, species, n, max(n) OVER (PARTITION BY img) AS top_n FROM per),
+win AS (SELECT img, CASE WHEN count(*) = 1 THEN min(species) END AS consensus FROM rk WHERE n = top_n GROUP BY img),
+cons AS (SELECT t.img, t.votes, t.expert_votes, t.top, w.consensus FROM tops t JOIN win w ON w.img = t.img)
+"""
+
+ANNOTATION_CONSENSUS_SQL = _VOTES_SQL + """
+SELECT img AS UUID, votes, consensus, CASE WHEN consensus IS NOT NULL THEN top / votes END AS agreement,
+       expert_votes
+FROM cons
+"""
+
+_LABELLED_SQL = _VOTES_SQL + """
+, ev AS (SELECT DISTINCT source_topic, source_partition, source_offset, UUID, model_id, record_ts, label, probability
+         FROM score_events WHERE UUID IS NOT NULL),
+le AS (SELECT lower(trim(ev.model_id)) AS model, CAST(make_timestamp(epoch_us(ev.record_ts)) AS DATE) AS day,
+              ev.probability, c.consensus AS truth,
+              regexp_replace(lower(trim(nfc_normalize(ev.label))), ' ', '_', 'g') AS predicted
+       FROM ev JOIN cons c ON upper(ev.UUID) = c.img WHERE c.consensus IS NOT NULL),
+lc AS (SELECT *, coalesce(predicted = truth, false) AS correct FROM le)
+"""
+
+ACCURACY_BY_MODEL_SQL = _LABELLED_SQL + """
+SELECT model, day, count(*) AS labelled, count(*) FILTER (WHERE correct) AS correct,
+       count(*) FILTER (WHERE correct) / count(*) AS accuracy,
+       avg(coalesce(probability, 0.0)) FILTER (WHERE correct AND NOT isnan(coalesce(probability, 0.0))) AS mean_p_correct,
+       avg(coalesce(probability, 0.0)) FILTER (WHERE NOT correct AND NOT isnan(coalesce(probability, 0.0))) AS mean_p_wrong
+FROM lc GROUP BY 1, 2
+"""
+
+CONFUSION_MATRIX_SQL = _LABELLED_SQL + """
+SELECT model, truth, predicted, count(*) AS events FROM lc GROUP BY 1, 2, 3
+"""
+
+CALIBRATION_CURVE_SQL = _LABELLED_SQL + """
+, b AS (SELECT *, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin FROM lc
+        WHERE probability >= 0 AND probability <= 1)
+SELECT model, bin, count(*) AS n, avg(probability) AS mean_probability,
+       count(*) FILTER (WHERE correct) / count(*) AS accuracy,
+       avg(probability) - count(*) FILTER (WHERE correct) / count(*) AS gap
+FROM b GROUP BY 1, 2
+"""
+
+ANNOTATION_COVERAGE_SQL = _VOTES_SQL + """
+, ev AS (SELECT DISTINCT source_topic, source_partition, source_offset, UUID, model_id, record_ts FROM score_events)
+SELECT lower(trim(ev.model_id)) AS model, CAST(make_timestamp(epoch_us(ev.record_ts)) AS DATE) AS day,
+       count(*) AS events, count(c.img) AS covered, count(c.img) / count(*) AS share
+FROM ev LEFT JOIN (SELECT img FROM cons WHERE consensus IS NOT NULL) c ON upper(ev.UUID) = c.img
+GROUP BY 1, 2
+"""
+
+ANNOTATOR_AGREEMENT_SQL = _VOTES_SQL + """
+, good AS (SELECT img, consensus FROM cons WHERE consensus IS NOT NULL AND votes >= 2),
+role AS (SELECT annotator_id, arg_max(annotator_role, struct_pack(t := annotated_at, i := annotation_id)) AS annotator_role
+         FROM image_annotations GROUP BY 1)
+SELECT v.annotator_id, r.annotator_role, count(*) AS images, count(*) FILTER (WHERE v.species = g.consensus) AS agreed,
+       count(*) FILTER (WHERE v.species = g.consensus) / count(*) AS agreement
+FROM v JOIN good g ON v.img = g.img JOIN role r ON r.annotator_id = v.annotator_id
+GROUP BY 1, 2
+"""

@@ -252,3 +252,63 @@ SELECT source_topic, source_partition, source_offset, make_timestamp(us) AS reco
 FROM k
 WHERE clock_us IS NOT NULL AND ws + 60000000 <= clock_us
 """
+
+TUMBLING_WINDOW_SQL = _RECORDS_SQL + """
+SELECT source_topic, source_partition, source_offset, make_timestamp(us) AS record_ts,
+       make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end
+FROM k
+"""
+
+SUMMARY_CHANGELOG_SQL = _RECORDS_SQL + """
+, kept AS (SELECT * FROM k WHERE clock_us IS NULL OR ws + 60000000 > clock_us)
+SELECT source_partition, source_offset, group_key, make_timestamp(ws) AS window_start,
+       count(*) OVER w AS event_count, sum(coalesce(probability, 0.0)) OVER w / count(*) OVER w AS average_probability,
+       experiment_id, device_id, image_decision
+FROM kept
+WINDOW w AS (PARTITION BY group_key, ws ORDER BY source_offset, source_partition
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+SUMMARY_DIFF_SQL = _RECORDS_SQL + """
+, a AS (SELECT group_key, ws, count(*) AS kept_count,
+               count(*) FILTER (WHERE clock_us IS NULL OR ws + 60000000 > clock_us) AS dropped_count,
+               sum(coalesce(probability, 0.0)) / count(*) AS kept_mean,
+               sum(coalesce(probability, 0.0)) FILTER (WHERE clock_us IS NULL OR ws + 60000000 > clock_us)
+                 / count(*) FILTER (WHERE clock_us IS NULL OR ws + 60000000 > clock_us) AS dropped_mean
+        FROM k GROUP BY 1, 2)
+SELECT group_key, make_timestamp(ws) AS window_start, kept_count, dropped_count, kept_mean,
+       CASE WHEN dropped_count > 0 THEN dropped_mean END AS dropped_mean, kept_count - dropped_count AS late_records
+FROM a WHERE kept_count <> dropped_count
+"""
+
+HOURLY_ROLLUP_SQL = _RECORDS_SQL + """
+, s AS (SELECT group_key, ws, count(*) AS event_count, sum(coalesce(probability, 0.0)) / count(*) AS avg_p,
+               arg_max_null(experiment_id, struct_pack(o := source_offset, p := source_partition)) AS experiment_id
+        FROM k WHERE clock_us IS NULL OR ws + 60000000 > clock_us GROUP BY 1, 2)
+SELECT group_key, make_timestamp(ws // 3600000000 * 3600000000) AS hour, sum(event_count) AS event_count,
+       sum(avg_p * event_count) / sum(event_count) AS average_probability, count(*) AS active_minutes,
+       arg_max_null(experiment_id, ws) AS experiment_id
+FROM s GROUP BY 1, 2
+"""
+
+EXPERIMENT_WINDOW_SUMMARY_SQL = _RECORDS_SQL + """
+SELECT group_key, experiment_id, make_timestamp(us // 3600000000 * 3600000000) AS window_start,
+       make_timestamp(us // 3600000000 * 3600000000 + 3600000000) AS window_end, count(*) AS event_count,
+       sum(coalesce(probability, 0.0)) / count(*) AS average_probability
+FROM k GROUP BY 1, 2, 3, 4
+"""
+
+SLIDING_WINDOW_MEANS_SQL = _RECORDS_SQL + """
+, e AS (SELECT group_key, probability, (us // 60000000 - j) * 60000000 AS s FROM k, range(0, 10) AS g(j))
+SELECT group_key, make_timestamp(s) AS window_start, make_timestamp(s + 600000000) AS window_end,
+       count(*) AS event_count, avg(coalesce(probability, 0.0)) AS average_probability
+FROM e GROUP BY 1, 2, 3
+"""
+
+LATE_RATE_BY_PARTITION_SQL = _RECORDS_SQL + """
+SELECT source_partition, make_timestamp(us // 3600000000 * 3600000000) AS hour, count(*) AS records,
+       count(*) FILTER (WHERE clock_us IS NOT NULL AND ws + 60000000 <= clock_us) AS late,
+       count(*) FILTER (WHERE clock_us IS NOT NULL AND ws + 60000000 <= clock_us) / count(*) AS late_share,
+       max(clock_us - us) FILTER (WHERE clock_us IS NOT NULL AND ws + 60000000 <= clock_us) / 1000000.0 AS max_lateness_s
+FROM k GROUP BY 1, 2
+"""
