@@ -185,3 +185,31 @@ SELECT device, make_timestamp(prev) AS gap_start, make_timestamp(us) AS gap_end,
        (us - prev) / 3600000000.0 AS gap_hours
 FROM g WHERE prev IS NOT NULL AND us - prev > 6 * 3600000000
 """
+
+DEVICE_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, lower(trim(device_id)) AS device,
+                  epoch_us(record_ts) AS us, coalesce(probability, 0.0) AS p
+           FROM score_events WHERE device_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(us) OVER w IS NULL OR us - lag(us) OVER w >= 600000000 THEN 1 ELSE 0 END AS new
+      FROM r WINDOW w AS (PARTITION BY device ORDER BY us)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY device ORDER BY us ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM g)
+SELECT device, make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 600000000) AS session_end,
+       count(*) AS events, avg(p) FILTER (WHERE NOT isnan(p)) AS mean_probability
+FROM s GROUP BY device, sid
+"""
+
+ANOMALY_DEVICES_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, lower(trim(device_id)) AS device,
+                  record_ts, coalesce(probability, 0.0) AS p FROM score_events WHERE device_id IS NOT NULL),
+d AS (SELECT device, CAST(make_timestamp(epoch_us(record_ts)) AS DATE) AS day, count(*) AS events,
+             avg(p) FILTER (WHERE NOT isnan(p)) AS day_mean FROM r GROUP BY 1, 2),
+m AS (SELECT *, count(*) OVER (PARTITION BY device) AS k, sum(day_mean) OVER (PARTITION BY device) AS s1,
+             sum(day_mean * day_mean) OVER (PARTITION BY device) AS s2
+      FROM d WHERE day_mean IS NOT NULL),
+o AS (SELECT *, (s1 - day_mean) / (k - 1) AS mo,
+             ((s2 - day_mean * day_mean) - (s1 - day_mean) * (s1 - day_mean) / (k - 1)) / (k - 2) AS vo
+      FROM m WHERE k >= 8),
+z AS (SELECT *, CASE WHEN vo > 0 THEN (day_mean - mo) / sqrt(vo) END AS z FROM o)
+SELECT device, day, day_mean, z, events FROM z WHERE z IS NOT NULL AND abs(z) >= 3
+"""

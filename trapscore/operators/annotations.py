@@ -214,3 +214,17 @@ SELECT v.annotator_id, r.annotator_role, count(*) AS images, count(*) FILTER (WH
 FROM v JOIN good g ON v.img = g.img JOIN role r ON r.annotator_id = v.annotator_id
 GROUP BY 1, 2
 """
+
+ALERT_THRESHOLD_TUNING_SQL = _LABELLED_SQL + """
+, t AS (SELECT k / 20.0 AS threshold FROM range(1, 20) AS g(k)),
+m AS (SELECT model, threshold, count(*) AS labelled, count(*) FILTER (WHERE NOT correct) AS wrong,
+             count(*) FILTER (WHERE coalesce(probability, 0.0) < threshold) AS alerts,
+             count(*) FILTER (WHERE coalesce(probability, 0.0) < threshold AND NOT correct) AS true_alerts
+      FROM lc, t GROUP BY 1, 2),
+s AS (SELECT *, CASE WHEN alerts > 0 THEN true_alerts / alerts ELSE 0.0 END AS precision,
+             CASE WHEN wrong > 0 THEN true_alerts / wrong ELSE 0.0 END AS recall FROM m),
+f AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+      FROM s),
+b AS (SELECT *, row_number() OVER (PARTITION BY model ORDER BY f1 DESC, threshold) AS k FROM f)
+SELECT model, threshold, precision, recall, f1, labelled, wrong FROM b WHERE k = 1
+"""

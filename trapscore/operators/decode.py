@@ -269,3 +269,18 @@ def audit_counts(records: DataFrame, threshold: float = 0.3) -> DataFrame:
                   F.count_if(~F.col("valid") & ~F.coalesce(is_null, F.lit(False))).alias("invalid_records"),
                   F.count_if("valid").alias("decoded_events"),
                   F.count_if(F.coalesce(alert, F.lit(False))).alias("alerts")))
+
+
+# DuckDB statements of the record readers (tables as views by name).
+READ_EVENTS_SQL = """
+SELECT DISTINCT CAST(record_key AS VARCHAR) AS record_key, record_value,
+       make_timestamp(epoch_us(record_ts)) AS record_ts, source_topic, source_partition, source_offset
+FROM score_records
+"""
+
+DROP_NULL_EVENTS_SQL = """
+SELECT DISTINCT CAST(record_key AS VARCHAR) AS record_key, record_value,
+       make_timestamp(epoch_us(record_ts)) AS record_ts, source_topic, source_partition, source_offset
+FROM score_records
+WHERE record_value IS NULL OR NOT regexp_full_match(CAST(record_value AS VARCHAR), '\\s*null\\s*')
+"""

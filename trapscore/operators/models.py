@@ -293,3 +293,21 @@ SELECT regexp_replace(lower(trim(nfc_normalize(label))), ' ', '_', 'g') AS speci
        count(DISTINCT label) AS spellings, count(DISTINCT lower(trim(model_id))) AS models
 FROM r GROUP BY 1
 """
+
+DRIFT_PSI_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, model_id, record_ts, probability
+           FROM score_events WHERE model_id IS NOT NULL AND probability >= 0 AND probability <= 1),
+c AS (SELECT lower(trim(model_id)) AS model, CAST(make_timestamp(epoch_us(record_ts)) AS DATE) AS day,
+             CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin, count(*) AS c FROM r GROUP BY 1, 2, 3),
+d AS (SELECT model, day, sum(c) AS n FROM c GROUP BY 1, 2),
+dr AS (SELECT *, dense_rank() OVER (PARTITION BY model ORDER BY day) AS rk FROM d),
+ref AS (SELECT c.model, c.bin, sum(c.c) AS rc FROM c JOIN dr USING (model, day) WHERE dr.rk <= 7 GROUP BY 1, 2),
+rt AS (SELECT model, sum(rc) AS rn FROM ref GROUP BY 1),
+later AS (SELECT model, day, n, b AS bin FROM dr, range(0, 10) AS g(b) WHERE rk > 7),
+x AS (SELECT l.model, l.day, l.n, coalesce(c.c, 0) / l.n AS cs, coalesce(ref.rc, 0) / rt.rn AS rs
+      FROM later l LEFT JOIN c ON c.model = l.model AND c.day = l.day AND c.bin = l.bin
+      LEFT JOIN ref ON ref.model = l.model AND ref.bin = l.bin JOIN rt ON rt.model = l.model),
+y AS (SELECT model, day, n, CASE WHEN cs = 0 THEN 0.0001 ELSE cs END AS cb,
+             CASE WHEN rs = 0 THEN 0.0001 ELSE rs END AS rb FROM x)
+SELECT model, day, n, sum((cb - rb) * ln(cb / rb)) AS psi FROM y GROUP BY 1, 2, 3
+"""

@@ -93,3 +93,14 @@ def heavy_hitter_labels(events: DataFrame, k: int = 10) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("events"), "species"))
     return (species.withColumn("rank", rank).filter(F.col("rank") <= k)
                    .select("model", "rank", "species", "events"))
+
+
+# DuckDB statement of the exact top species per model (tables as views by name).
+HEAVY_HITTER_LABELS_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, model_id, label FROM score_events
+           WHERE label IS NOT NULL),
+c AS (SELECT lower(trim(model_id)) AS model, regexp_replace(lower(trim(nfc_normalize(label))), ' ', '_', 'g') AS species,
+             count(*) AS events FROM r GROUP BY 1, 2),
+k AS (SELECT *, row_number() OVER (PARTITION BY model ORDER BY events DESC, species) AS rank FROM c)
+SELECT model, CAST(rank AS INTEGER) AS rank, species, events FROM k WHERE rank <= 10
+"""

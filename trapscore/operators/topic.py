@@ -77,3 +77,15 @@ s AS (SELECT *, sum(records) OVER (PARTITION BY source_partition) AS partition_r
 SELECT source_partition, record_key, records, records / partition_records AS share, partition_records
 FROM s WHERE records / partition_records >= 0.05
 """
+
+DEDUP_REDELIVERIES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM score_events)
+SELECT UUID, make_timestamp(epoch_us(record_ts)) AS record_ts,
+       min(struct_pack(p := source_partition, o := source_offset)).p AS source_partition,
+       min(struct_pack(p := source_partition, o := source_offset)).o AS source_offset,
+       count(*) AS deliveries
+FROM r
+GROUP BY record_ts, image_count, UUID, image_name, ground_truth, image_receiving_timestamp,
+         image_scoring_timestamp, model_id, label, probability, image_store_delete_time, image_decision,
+         device_id, experiment_id, user_id, flattened_scores
+"""
