@@ -16,23 +16,29 @@ from trapscore.functions.columns import (
 )
 from trapscore.operators.records import distinct_records, distinct_records_by
 
-# Width of the time chunks that per-camera orderings are split into.
-CHUNK_MICROS = 6 * MICROS_PER_HOUR
+# Width of the time chunks that per-camera orderings are split into. Short enough
+# that even a camera sending a third of all events stays within one task's sort.
+CHUNK_MICROS = 10 * MICROS_PER_MINUTE
 
 
 def device_activity_daily(events: DataFrame) -> DataFrame:
     """Daily events, distinct images, mean confidence, deleted share, first and last event.
 
     Distinct images are counted in two stages (camera, day, image) then
-    (camera, day), so a hot camera's images spread over many tasks.
+    (camera, day), so a hot camera's images spread over many tasks. Records
+    without an image id are keyed by their own identity instead, so they
+    spread too and are not counted as images.
     """
+    identity = F.concat_ws("\u0000", F.lit(""), "source_topic", F.col("source_partition").cast("string"),
+                           F.col("source_offset").cast("string"))
     base = events.select("source_topic", "source_partition", "source_offset",
                          device_norm().alias("device"), utc_day().alias("day"),
                          F.upper("UUID").alias("_image"), "record_ts", "probability",
                          "image_decision")
-    recs = distinct_records_by(base, ["device", "day", "_image"])
+    base = base.withColumn("_slot", F.coalesce(F.col("_image"), identity))
+    recs = distinct_records_by(base, ["device", "day", "_slot"])
     p = prob_or_zero()
-    per_image = (recs.groupBy("device", "day", "_image")
+    per_image = (recs.groupBy("device", "day", "_slot", "_image")
                      .agg(F.count(F.lit(1)).alias("events"),
                           F.sum(F.when(~F.isnan(p), p)).alias("_sum"),
                           F.count(F.when(~F.isnan(p), p)).alias("_n"),
@@ -99,7 +105,7 @@ def device_sessions(events: DataFrame, gap_minutes: int = 10,
 
 
 def device_silence_gaps(events: DataFrame, gap_hours: float = 6,
-                        chunk_micros: int = 24 * MICROS_PER_HOUR) -> DataFrame:
+                        chunk_micros: int = CHUNK_MICROS) -> DataFrame:
     """Stretches longer than ``gap_hours`` in which a camera sent nothing.
 
     Gaps inside a chunk come from ordering that chunk's distinct times; gaps
