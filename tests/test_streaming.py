@@ -39,6 +39,8 @@ RECORDS = [
     (0, 106, 125, _payload("d1", "m1", "Save", None, 0.5)),
     (1, 9, 130, b'{"probability": "abc"}'),
     (0, 107, 130, _payload("d1", "m1", "Save", "e4", 1.0)),
+    (0, 108, 131, _payload("d1", "m1", "Save", "e4", "NaN")),
+    (1, 10, 131, _payload("d3", "m1", "Save", "e5", None)),
 ]
 
 
@@ -48,7 +50,7 @@ def _write(spark, folder, rows):
     time.sleep(0.05)
 
 
-@pytest.mark.parametrize("splits", [[11], [3, 4, 4], [1] * 11])
+@pytest.mark.parametrize("splits", [[13], [3, 4, 6], [1] * 13])
 def test_stream_equals_batch(spark, tmp_path, splits):
     folder = str(tmp_path / "in")
     start = 0

@@ -107,3 +107,22 @@ def silent_devices(last_seen: DataFrame, silence_minutes: int = 60) -> DataFrame
     j = last_seen.withColumn("_now", now).filter(F.col("device").isNotNull())
     return (j.filter(F.unix_micros("_now") - F.unix_micros("last_ts") > F.lit(silence_minutes * MICROS_PER_MINUTE))
              .select("device", "last_ts", (seconds_between("_now", "last_ts") / 60.0).alias("silent_minutes")))
+
+
+# DuckDB statements of what the streaming jobs hold after the whole input (tables as views).
+RUNNING_ALERT_TOTALS_SQL = """
+WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, device_id, record_ts, probability
+           FROM score_events)
+SELECT lower(trim(device_id)) AS device, count(*) AS events,
+       count(*) FILTER (WHERE coalesce(probability, 0.0) < 0.3) AS alerts,
+       make_timestamp(max(epoch_us(record_ts))) AS last_ts
+FROM r GROUP BY 1
+"""
+
+DEVICE_HEARTBEAT_SQL = """
+WITH n AS (SELECT max(epoch_us(record_ts)) AS now FROM score_events),
+d AS (SELECT lower(trim(device_id)) AS device, max(epoch_us(record_ts)) AS last_us
+      FROM score_events WHERE device_id IS NOT NULL GROUP BY 1)
+SELECT device, make_timestamp(last_us) AS last_ts, (now - last_us) / 60000000.0 AS silent_minutes
+FROM d, n WHERE now - last_us > CAST(3600000000 AS BIGINT)
+"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -52,9 +53,22 @@ def _order_partition(key, batches, state):
 
 
 def order_partitions(stream: DataFrame) -> DataFrame:
-    """Rows of each topic partition in offset order, copies dropped, with ``clock_ts``."""
-    out_schema = T.StructType(list(stream.schema.fields)
+    """Rows of each topic partition in offset order, copies dropped, with ``clock_ts``.
+
+    pandas cannot tell NaN from null in a float column, so each floating column
+    travels with a NaN flag through the Python step and is restored after it.
+    """
+    floats = [f.name for f in stream.schema.fields
+              if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    flagged = stream
+    for c in floats:
+        flagged = flagged.withColumn(f"_nan_{c}", F.coalesce(F.isnan(c), F.lit(False)))
+    out_schema = T.StructType(list(flagged.schema.fields)
                               + [T.StructField("clock_ts", T.TimestampType(), True)])
-    return (stream.groupBy("source_topic", "source_partition")
-                  .applyInPandasWithState(_order_partition, out_schema, STATE_SCHEMA, "append",
-                                          GroupStateTimeout.NoTimeout))
+    ordered = (flagged.groupBy("source_topic", "source_partition")
+                      .applyInPandasWithState(_order_partition, out_schema, STATE_SCHEMA, "append",
+                                              GroupStateTimeout.NoTimeout))
+    for c in floats:
+        ordered = (ordered.withColumn(c, F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)))
+                          .drop(f"_nan_{c}"))
+    return ordered

@@ -23,6 +23,8 @@ from trapscore.functions.columns import group_key, prob_or_zero
 from trapscore.functions.windows import check_window_minutes, window_end, window_start
 from trapscore.operators import decode
 from trapscore.operators.lateness import late_flag
+from trapscore.operators.summaries import BUILD_SUMMARIES_SQL as _BUILD_SUMMARIES_SQL
+from trapscore.operators.summaries import LATE_RECORDS_SQL
 from trapscore.operators.summary_export import encode_summaries
 from trapscore.schemas import SUMMARY_COLUMNS
 from trapscore.streaming.partition_order import order_partitions
@@ -199,3 +201,11 @@ def start_upsert_summaries(records: DataFrame, table: str, checkpoint: str, wind
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*SUMMARY_COLUMNS)
+
+
+# DuckDB statements of what the streaming jobs hold after the whole input (tables as views).
+LATE_SIDE_OUTPUT_SQL = LATE_RECORDS_SQL
+
+FINAL_ONLY_SUMMARIES_SQL = (
+    "SELECT * FROM (" + _BUILD_SUMMARIES_SQL + ") AS s "
+    "WHERE epoch_us(window_end) <= (SELECT max(epoch_us(record_ts)) FROM score_events)")
