@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trapscore.schemas import RAW_RECORD_SCHEMA
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -18,8 +20,8 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_score_records(spark: SparkSession, base: str) -> DataFrame:
-    """Raw records of the scoring topic: key and value bytes plus envelope."""
-    return read_table(spark, base, "score_records")
+    """Raw records of the scoring topic: key and value bytes plus envelope (declared schema)."""
+    return spark.read.schema(RAW_RECORD_SCHEMA).parquet(table_path(base, "score_records"))
 
 
 def read_score_events(spark: SparkSession, base: str) -> DataFrame:
