@@ -77,3 +77,28 @@ def test_restart_continues_open_windows(spark, tmp_path):
     want = summarize_records(decode.record_view(spark.read.parquet(folder)), 1).toPandas()
     assert_same_rows(got, want)
     assert os.path.isdir(os.path.join(sink, "messages"))
+
+
+def test_stream_sessions_merge_when_a_late_record_bridges(spark, tmp_path):
+    from trapscore.operators import activity
+    from trapscore.sources.stream import EVENT_STREAM_SCHEMA, file_event_stream
+    from trapscore.streaming import sessions as stream_sessions
+
+    def rows(items):
+        # Events made up for the test: (offset, minutes after T0, probability).
+        return [(None, T0 + dt.timedelta(minutes=m), "scores", 0, o, 1, f"I{o}", None, None, None, None,
+                 "m1", "fox", p, None, "Save", "cam-1", "e1", None, None) for o, m, p in items]
+    folder = str(tmp_path / "events")
+    for batch in ([(1, 0, 0.5), (2, 5, 0.25), (3, 20, float("nan")), (4, 22, None)],
+                  [(5, 13, 1.0), (5, 13, 1.0)],
+                  [(6, 60, 0.5)]):
+        spark.createDataFrame(rows(batch), EVENT_STREAM_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.05)
+    sink, ck = str(tmp_path / "changes"), str(tmp_path / "ck")
+    stream_sessions.start_device_sessions(file_event_stream(spark, folder, 1), sink, ck).awaitTermination()
+    got = stream_sessions.current_sessions(spark, sink).toPandas()
+    want = activity.device_sessions(spark.read.parquet(folder)).toPandas()
+    assert_same_rows(got, want)
+    assert sorted(got["events"]) == [1, 5]
+    ops = spark.read.parquet(sink).filter("op = 'delete'").count()
+    assert ops == 1
