@@ -102,3 +102,23 @@ def test_stream_sessions_merge_when_a_late_record_bridges(spark, tmp_path):
     assert sorted(got["events"]) == [1, 5]
     ops = spark.read.parquet(sink).filter("op = 'delete'").count()
     assert ops == 1
+
+
+def test_alert_stream_matches_batch_alerts(spark, tmp_path):
+    import json as _json
+
+    from trapscore.operators import alerts as alert_ops
+    from trapscore.streaming.alerts import start_alert_stream
+    folder = str(tmp_path / "in")
+    _write(spark, folder, RECORDS[:6])
+    _write(spark, folder, RECORDS[6:])
+    sink, audit = str(tmp_path / "alerts"), str(tmp_path / "audit")
+    start_alert_stream(file_record_stream(spark, folder, 1), sink, str(tmp_path / "ck"),
+                       audit=audit).awaitTermination()
+    got = sorted((r["key"], _json.loads(r["value"])["event_data"]["probability"])
+                 for r in spark.read.json(sink).collect())
+    events = decode.decode_events(decode.record_view(spark.read.parquet(folder)))
+    want = sorted((r["key"], _json.loads(r["value"])["event_data"]["probability"])
+                  for r in alert_ops.encode_alerts(alert_ops.build_alerts(events)).collect())
+    assert got == want
+    assert spark.read.parquet(audit).count() == len(RECORDS)

@@ -9,9 +9,47 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trapscore.functions.columns import MICROS_PER_MINUTE, device_norm, seconds_between
-from trapscore.operators.alerts import DEFAULT_THRESHOLD, is_alert
+from trapscore.operators import decode
+from trapscore.operators.alerts import DEFAULT_THRESHOLD, build_alerts, encode_alerts, is_alert
+from trapscore.sinks import write_messages
 from trapscore.streaming.partition_order import order_partitions
 
+def start_alert_stream(records: DataFrame, sink: str | None, checkpoint: str,
+                       threshold: float = DEFAULT_THRESHOLD, audit: str | None = None,
+                       exclude_decision: str | None = None, kafka_brokers: str | None = None,
+                       topic: str | None = None, available_now: bool = True):
+    """The alert job on a raw record stream.
+
+    Each trigger classifies its records once. When ``audit`` is given, every
+    record is first appended to the audit table with its outcome; then the
+    alerts of the valid records are written as keyed JSON messages to a
+    folder per batch (overwritten on retry) or published to a Kafka topic.
+    The alert time is the trigger's processing time.
+    """
+    from pyspark import StorageLevel
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        classified = decode.classify_records(decode.record_view(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if audit:
+                outcome = (F.when(F.col("reason") == decode.REASON_NULL_LITERAL, F.lit("null"))
+                            .when(F.col("valid"), F.lit("decoded")).otherwise(F.lit("invalid")))
+                (classified.select("source_topic", "source_partition", "source_offset", "record_ts",
+                                   outcome.alias("outcome"), "reason")
+                           .write.mode("overwrite").parquet(f"{audit}/batch_id={batch_id}"))
+            events = decode.events_of(decode.keep_where(classified, "valid"))
+            messages = encode_alerts(build_alerts(events, threshold, exclude=exclude_decision))
+            target = f"{sink}/batch_id={batch_id}" if sink else None
+            write_messages(messages, target, kafka_brokers, topic)
+        finally:
+            classified.unpersist()
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 _FIRST_ALERT_SCHEMA = T.StructType([
     T.StructField("UUID", T.StringType()),
     T.StructField("source_topic", T.StringType()),

@@ -37,7 +37,7 @@ DEFAULT_RETENTION = "1 day"
 
 def decoded_stream(records: DataFrame) -> DataFrame:
     """Valid events of a raw record stream (copies still present)."""
-    return decode.decode_events(records)
+    return decode.decode_events(decode.record_view(records))
 
 
 def accepted_and_late(events: DataFrame, window_minutes: int = 1) -> DataFrame:
