@@ -89,56 +89,50 @@ def drop_null_events(records: DataFrame) -> DataFrame:
     return records.filter(~is_null_literal("record_value"))
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def _is_number(kind: Column) -> Column:
     return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
-def _absent_or_null(v: Column, kind: Column) -> Column:
-    return v.isNull() | (kind == "VOID")
+def _field_columns(name: str) -> list[Column]:
+    """The JSON type, text and numeric value of one parsed field, computed once."""
+    v = F.col(f"_parsed.`{name}`")
+    cols = [F.schema_of_variant(v).alias(f"_k_{name}"),
+            F.variant_get(v, "$", "string").alias(f"_s_{name}")]
+    if name in ("image_count", "probability"):
+        cols.append(F.try_variant_get(v, "$", "double").alias(f"_d_{name}"))
+    return cols
 
 
-def _image_count(v: Column) -> tuple[Column, Column]:
+def _image_count(kind: Column, text: Column, number: Column) -> tuple[Column, Column]:
     """(valid, value) of ``image_count``."""
-    kind = _kind(v)
-    as_double = v.cast("double")
-    as_text = F.variant_get(v, "$", "string")
-    number_ok = _is_number(kind) & as_double.between(_INT_MIN, _INT_MAX)
-    text_ok = (kind == "STRING") & F.regexp_like(as_text, F.lit(_JSON_INTEGER)) \
-        & as_text.try_cast("bigint").between(_INT_MIN, _INT_MAX)
-    valid = _absent_or_null(v, kind) | number_ok | text_ok
-    value = (F.when(_absent_or_null(v, kind), F.lit(0))
-              .when(number_ok, F.when(as_double < 0, F.ceil(as_double))
-                                   .otherwise(F.floor(as_double)).try_cast("int"))
-              .when(text_ok, as_text.try_cast("int")))
+    absent = kind.isNull() | (kind == "VOID")
+    number_ok = _is_number(kind) & number.between(_INT_MIN, _INT_MAX)
+    text_ok = ((kind == "STRING") & F.regexp_like(text, F.lit(_JSON_INTEGER))
+               & text.try_cast("bigint").between(_INT_MIN, _INT_MAX))
+    valid = absent | number_ok | text_ok
+    value = (F.when(absent, F.lit(0))
+              .when(number_ok, F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)).try_cast("int"))
+              .when(text_ok, text.try_cast("int")))
     return valid, value
 
 
-def _probability(v: Column) -> tuple[Column, Column]:
+def _probability(kind: Column, text: Column, number: Column) -> tuple[Column, Column]:
     """(valid, value) of ``probability``."""
-    kind = _kind(v)
-    as_text = F.variant_get(v, "$", "string")
+    absent = kind.isNull() | (kind == "VOID")
     number_ok = _is_number(kind)
     is_text = kind == "STRING"
-    text_value = (F.when(as_text == "", F.lit(0.0))
-                   .when(as_text == "NaN", F.lit(float("nan")))
-                   .when(F.regexp_like(as_text, F.lit(_JSON_NUMBER)), as_text.try_cast("double")))
-    valid = _absent_or_null(v, kind) | number_ok | (is_text & text_value.isNotNull())
-    value = (F.when(_absent_or_null(v, kind), F.lit(0.0))
-              .when(number_ok, v.cast("double"))
-              .when(is_text, text_value))
+    text_value = (F.when(text == "", F.lit(0.0))
+                   .when(text == "NaN", F.lit(float("nan")))
+                   .when(F.regexp_like(text, F.lit(_JSON_NUMBER)), text.try_cast("double")))
+    valid = absent | number_ok | (is_text & text_value.isNotNull())
+    value = F.when(absent, F.lit(0.0)).when(number_ok, number).when(is_text, text_value)
     return valid, value
 
 
-def _text_field(v: Column) -> tuple[Column, Column]:
+def _text_field(kind: Column, text: Column) -> tuple[Column, Column]:
     """(valid, value) of a string field: strings, numbers as their text, null."""
-    kind = _kind(v)
-    valid = v.isNull() | kind.isin("VOID", "STRING") | _is_number(kind)
-    value = F.when(kind == "VOID", F.lit(None).cast("string")).otherwise(
-        F.variant_get(v, "$", "string"))
+    valid = kind.isNull() | kind.isin("VOID", "STRING") | _is_number(kind)
+    value = F.when(kind == "VOID", F.lit(None).cast("string")).otherwise(text)
     return valid, value
 
 
@@ -148,7 +142,8 @@ def classify_records(records: DataFrame) -> DataFrame:
     ``records`` has the read_events columns. ``reason`` is null for valid
     records and otherwise the first failing rule: ``null_literal``,
     ``not_json``, ``unknown_field`` or ``bad_type``. ``_event`` is the typed
-    event struct (meaningful for valid records).
+    event struct (meaningful for valid records). Each field's JSON type and
+    text are computed once, in one projection, and every rule reads them.
     """
     raw_text = F.col("record_value").cast("string")
     text = F.when(F.is_valid_utf8(raw_text), raw_text)
@@ -157,19 +152,21 @@ def classify_records(records: DataFrame) -> DataFrame:
     is_object = (F.col("_text").isNotNull() & F.col("_parsed").isNotNull()
                  & F.col(f"_parsed.{_CORRUPT}").isNull())
     keys = F.when(is_object, F.json_object_keys(F.col("_text")))
-    df = df.withColumn("_is_object", is_object & keys.isNotNull()).withColumn("_keys", keys)
+    per_field = [c for name in EVENT_FIELDS for c in _field_columns(name)]
+    df = df.select("*", (is_object & keys.isNotNull()).alias("_is_object"), keys.alias("_keys"),
+                   *per_field).drop("_parsed", "_text")
     known = F.array(*[F.lit(f) for f in EVENT_FIELDS])
     unknown = F.filter(F.col("_keys"), lambda k: ~F.array_contains(known, k))
 
     checks, values = [], []
     for name in EVENT_FIELDS:
-        v = F.col(f"_parsed.`{name}`")
+        kind, txt = F.col(f"_k_{name}"), F.col(f"_s_{name}")
         if name == "image_count":
-            ok, val = _image_count(v)
+            ok, val = _image_count(kind, txt, F.col(f"_d_{name}"))
         elif name == "probability":
-            ok, val = _probability(v)
+            ok, val = _probability(kind, txt, F.col(f"_d_{name}"))
         else:
-            ok, val = _text_field(v)
+            ok, val = _text_field(kind, txt)
         checks.append(F.coalesce(ok, F.lit(False)))
         values.append(val.alias(name))
     types_ok = checks[0]
@@ -180,12 +177,12 @@ def classify_records(records: DataFrame) -> DataFrame:
                .when(~F.col("_is_object"), F.lit(REASON_NOT_JSON))
                .when(F.size(unknown) > 0, F.lit(REASON_UNKNOWN_FIELD))
                .when(~types_ok, F.lit(REASON_BAD_TYPE)))
-    return (df.withColumn("reason", reason)
+    helpers = [c for c in df.columns if c.startswith(("_k_", "_s_", "_d_"))]
+    return (df.select(*[c for c in df.columns if c not in helpers],
+                      reason.alias("reason"), F.struct(*values).alias("_event"),
+                      unknown.alias("_unknown_fields"))
               .withColumn("valid", F.col("reason").isNull())
-              .withColumn("invalid", F.col("reason").isNotNull())
-              .withColumn("_event", F.struct(*values))
-              .withColumn("_unknown_fields", unknown)
-              .drop("_parsed"))
+              .withColumn("invalid", F.col("reason").isNotNull()))
 
 
 def keep_where(df: DataFrame, flag: str) -> DataFrame:
@@ -205,14 +202,26 @@ def events_of(classified: DataFrame) -> DataFrame:
     return classified.select(*ENVELOPE_COLUMNS, *[F.col(f"_event.`{f}`").alias(f) for f in EVENT_FIELDS])
 
 
+def valid_events(classified: DataFrame) -> DataFrame:
+    """Typed events of the valid classified records.
+
+    The rows are narrowed to the event columns and the flag before the
+    generator step, so only what the event needs is copied.
+    """
+    narrow = classified.select(*ENVELOPE_COLUMNS,
+                               *[F.col(f"_event.`{f}`").alias(f) for f in EVENT_FIELDS], "valid")
+    return keep_where(narrow, "valid").drop("valid")
+
+
 def decode_events(records: DataFrame) -> DataFrame:
     """Typed events of the valid records: envelope plus the 15 fields."""
-    return events_of(keep_where(classify_records(records), "valid"))
+    return valid_events(classify_records(records))
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:
     """Invalid records with the original bytes and a reason."""
-    return keep_where(classify_records(records), "invalid").select(*RECORD_COLUMNS, "reason")
+    narrow = classify_records(records).select(*RECORD_COLUMNS, "reason", "invalid")
+    return keep_where(narrow, "invalid").select(*RECORD_COLUMNS, "reason")
 
 
 def validate_events_fail(records: DataFrame) -> DataFrame:
@@ -232,7 +241,9 @@ def validate_events_fail(records: DataFrame) -> DataFrame:
 
 def reject_report(records: DataFrame) -> DataFrame:
     """Daily counts of rejected records per reason; copies in ``records`` count once."""
-    q = distinct_records(keep_where(classify_records(records), "invalid"), ["record_ts", "reason"])
+    narrow = classify_records(records).select("source_topic", "source_partition", "source_offset",
+                                              "record_ts", "reason", "invalid")
+    q = distinct_records(keep_where(narrow, "invalid"), ["record_ts", "reason"])
     return (q.groupBy(utc_day("record_ts").alias("day"), "reason")
              .agg(F.count(F.lit(1)).alias("records"),
                   F.count_distinct("source_partition").alias("partitions")))
@@ -240,8 +251,9 @@ def reject_report(records: DataFrame) -> DataFrame:
 
 def unknown_field_report(records: DataFrame) -> DataFrame:
     """Top-level payload keys outside the event schema, with counts and first/last sighting."""
-    c = distinct_records(keep_where(classify_records(records), "_is_object"),
-                         ["record_ts", "_unknown_fields"])
+    narrow = classify_records(records).select("source_topic", "source_partition", "source_offset",
+                                              "record_ts", "_unknown_fields", "_is_object")
+    c = distinct_records(keep_where(narrow, "_is_object"), ["record_ts", "_unknown_fields"])
     fields = c.select("record_ts", F.explode(F.array_distinct("_unknown_fields")).alias("field_name"))
     return (fields.groupBy("field_name")
                   .agg(F.count(F.lit(1)).alias("records"),

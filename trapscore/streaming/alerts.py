@@ -37,7 +37,7 @@ def start_alert_stream(records: DataFrame, sink: str | None, checkpoint: str,
                 (classified.select("source_topic", "source_partition", "source_offset", "record_ts",
                                    outcome.alias("outcome"), "reason")
                            .write.mode("overwrite").parquet(f"{audit}/batch_id={batch_id}"))
-            events = decode.events_of(decode.keep_where(classified, "valid"))
+            events = decode.valid_events(classified)
             messages = encode_alerts(build_alerts(events, threshold, exclude=exclude_decision))
             target = f"{sink}/batch_id={batch_id}" if sink else None
             write_messages(messages, target, kafka_brokers, topic)
