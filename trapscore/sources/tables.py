@@ -39,3 +39,16 @@ def read_devices(spark: SparkSession, base: str) -> DataFrame:
 
 def read_experiments(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "experiments")
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than the session's parallelism.
+
+    Payload decoding is CPU-heavy. A small dump stored as one file would decode
+    in a single task; a large one already has far more splits than cores and
+    passes through unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
