@@ -16,6 +16,7 @@ overwritten on retry, so a replayed batch leaves the output unchanged.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +36,15 @@ SUMMARY_STREAM_INPUT = ["source_topic", "source_partition", "source_offset", "re
 DEFAULT_RETENTION = "1 day"
 
 
-def decoded_stream(records: DataFrame) -> DataFrame:
-    """Valid events of a raw record stream (copies still present)."""
+def decoded_stream(records: DataFrame, decode_partitions: int | None = None) -> DataFrame:
+    """Valid events of a raw record stream (copies still present).
+
+    ``decode_partitions`` spreads each micro-batch round-robin before the
+    CPU-heavy decode, for sources with fewer partitions than cores (a Kafka
+    source can use its ``minPartitions`` option instead).
+    """
+    if decode_partitions:
+        records = records.repartition(decode_partitions)
     return decode.decode_events(decode.record_view(records))
 
 
@@ -76,16 +84,20 @@ def summary_updates(events: DataFrame, window_minutes: int = 1, late: str = "dro
 
 def _write_updates(folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{folder}/updates/batch_id={batch_id}"
-        batch.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(target)
-        encode_summaries(batch).write.mode("overwrite").json(f"{folder}/messages/batch_id={batch_id}")
+        # Two writes read the same updates: keep them so the batch is computed once.
+        updates = batch.select(*SUMMARY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            updates.write.mode("overwrite").parquet(f"{folder}/updates/batch_id={batch_id}")
+            encode_summaries(updates).write.mode("overwrite").json(f"{folder}/messages/batch_id={batch_id}")
+        finally:
+            updates.unpersist()
     return write
 
 
 def start_summary_stream(records: DataFrame, sink: str, checkpoint: str, window_minutes: int = 1,
                          late: str = "drop", retention: str = DEFAULT_RETENTION,
                          available_now: bool = True, processing_time: str | None = None,
-                         decoded: bool = False):
+                         decoded: bool = False, decode_partitions: int | None = None):
     """Start the streaming summary job over a raw record stream.
 
     Each trigger writes the changed summaries as typed rows and as keyed JSON
@@ -93,7 +105,7 @@ def start_summary_stream(records: DataFrame, sink: str, checkpoint: str, window_
     clocks so that a restart continues open windows. ``decoded=True`` takes an
     event stream instead of raw records.
     """
-    events = records if decoded else decoded_stream(records)
+    events = records if decoded else decoded_stream(records, decode_partitions)
     updates = summary_updates(events, window_minutes, late, retention)
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
@@ -183,14 +195,15 @@ def _merge_into(table: str, spark_key_cols: list[str]):
 
 
 def start_upsert_summaries(records: DataFrame, table: str, checkpoint: str, window_minutes: int = 1,
-                           retention: str = DEFAULT_RETENTION, available_now: bool = True):
+                           retention: str = DEFAULT_RETENTION, available_now: bool = True,
+                           decode_partitions: int | None = None):
     """Merge each trigger's summary updates into a keyed table (update or insert).
 
     Updates carry full values, so replaying a batch after a failure rewrites the
     same rows and leaves the table unchanged. Only the window days a batch
     touches are rewritten.
     """
-    updates = summary_updates(decoded_stream(records), window_minutes, "drop", retention)
+    updates = summary_updates(decoded_stream(records, decode_partitions), window_minutes, "drop", retention)
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_merge_into(table, ["group_key", "window_start"])))
