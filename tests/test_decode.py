@@ -8,7 +8,6 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from trapscore.operators import decode
 from trapscore.schemas import EVENT_FIELDS, RAW_RECORD_SCHEMA
@@ -191,4 +190,3 @@ def test_drop_null_events_keeps_empty_and_missing(spark):
     raw = spark.createDataFrame(rows, RAW_RECORD_SCHEMA)
     kept = decode.drop_null_events(decode.read_events(raw))
     assert sorted(r["source_offset"] for r in kept.collect()) == [2, 3, 4]
-    assert F is not None

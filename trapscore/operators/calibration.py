@@ -83,17 +83,19 @@ def fit_platt(examples: DataFrame, min_examples: int = MIN_EXAMPLES,
                     done.append(r["model"])
             for m in done:
                 active.pop(m, None)
-        fitted = spark.createDataFrame(
-            [(m, info[m][0], float(params[m][0]) if m in params else None,
-              float(params[m][1]) if m in params else None, info[m][1]) for m in info],
-            "model string, n bigint, a double, b double, base_rate double")
+        coefficients = spark.createDataFrame(
+            [(m, float(p[0]), float(p[1])) for m, p in params.items()], "model string, a double, b double")
         z = F.col("a") * F.col("x") + F.col("b")
-        loss = (ex.join(F.broadcast(fitted.filter(F.col("a").isNotNull()).select("model", "a", "b")), "model")
-                  .groupBy("model").agg(F.avg(_softplus(z) - F.col("y") * z).alias("log_loss")))
-        return (fitted.join(loss, "model", "left")
-                      .select("model", "n", "a", "b", "log_loss", "base_rate"))
+        losses = {r["model"]: r["log_loss"] for r in
+                  ex.join(F.broadcast(coefficients), "model")
+                    .groupBy("model").agg(F.avg(_softplus(z) - F.col("y") * z).alias("log_loss")).collect()}
+        # One row per model: small enough to build on the driver, and independent of the cache.
+        rows = [(m, info[m][0], float(params[m][0]) if m in params else None,
+                 float(params[m][1]) if m in params else None, losses.get(m), info[m][1]) for m in info]
+        return spark.createDataFrame(
+            rows, "model string, n bigint, a double, b double, log_loss double, base_rate double")
     finally:
-        pass
+        ex.unpersist()
 
 
 def platt_calibration(labelled: DataFrame, min_examples: int = MIN_EXAMPLES) -> DataFrame:
