@@ -17,11 +17,11 @@ overwritten on retry, so a replayed batch leaves the output unchanged.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapscore.functions.columns import group_key, prob_or_zero
-from trapscore.functions.windows import check_window_minutes, window_end, window_start
+from trapscore.functions.windows import check_window_minutes, window_start
 from trapscore.operators import decode
 from trapscore.operators.lateness import late_flag
 from trapscore.operators.summaries import BUILD_SUMMARIES_SQL as _BUILD_SUMMARIES_SQL
