@@ -122,3 +122,24 @@ def test_alert_stream_matches_batch_alerts(spark, tmp_path):
                   for r in alert_ops.encode_alerts(alert_ops.build_alerts(events)).collect())
     assert got == want
     assert spark.read.parquet(audit).count() == len(RECORDS)
+
+
+def test_alert_dedup_survives_restart(spark, tmp_path):
+    from trapscore.sources.stream import EVENT_STREAM_SCHEMA, file_event_stream
+    from trapscore.streaming.alerts import start_alert_dedup
+
+    def rows(items):
+        # Events made up for the test: (partition, offset, image id, probability).
+        return [(None, T0, "scores", p, o, 1, img, None, None, None, None, "m1", "fox", prob, None, "Save",
+                 "cam-1", "e1", None, None) for p, o, img, prob in items]
+    folder, sink, ck = str(tmp_path / "events"), str(tmp_path / "alerts"), str(tmp_path / "ck")
+    spark.createDataFrame(rows([(0, 1, "A", 0.1), (0, 2, "B", 0.9), (1, 5, "A", 0.1)]),
+                          EVENT_STREAM_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    start_alert_dedup(file_event_stream(spark, folder, 1), sink, ck).awaitTermination()
+    time.sleep(0.05)
+    spark.createDataFrame(rows([(0, 3, "A", 0.2), (0, 4, "C", 0.0), (0, 6, "B", 0.1)]),
+                          EVENT_STREAM_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    start_alert_dedup(file_event_stream(spark, folder, 1), sink, ck).awaitTermination()
+    got = {r["UUID"]: (r["source_partition"], r["source_offset"]) for r in spark.read.parquet(sink).collect()}
+    assert got == {"A": (0, 1), "B": (0, 6), "C": (0, 4)}
+    assert spark.read.parquet(sink).count() == 3
