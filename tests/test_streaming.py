@@ -143,3 +143,39 @@ def test_alert_dedup_survives_restart(spark, tmp_path):
     got = {r["UUID"]: (r["source_partition"], r["source_offset"]) for r in spark.read.parquet(sink).collect()}
     assert got == {"A": (0, 1), "B": (0, 6), "C": (0, 4)}
     assert spark.read.parquet(sink).count() == 3
+
+
+def test_running_totals_survive_restart(spark, tmp_path):
+    from trapscore.sources.stream import EVENT_STREAM_SCHEMA, file_event_stream
+    from trapscore.streaming.alerts import start_running_totals
+
+    def rows(items):
+        # Events made up for the test: (partition, offset, camera, probability).
+        return [(None, T0 + dt.timedelta(seconds=o), "scores", p, o, 1, f"I{o}", None, None, None, None,
+                 "m1", "fox", prob, None, "Save", cam, "e1", None, None) for p, o, cam, prob in items]
+    folder, table, ck = str(tmp_path / "events"), str(tmp_path / "totals"), str(tmp_path / "ck")
+    first = [(0, 1, "Cam-1 ", 0.1), (0, 2, "cam-1", 0.9), (1, 3, None, 0.2)]
+    second = [(0, 4, "cam-2", float("nan")), (0, 5, "cam-1", None), (0, 5, "cam-1", None)]
+    for batch in (first, second):
+        spark.createDataFrame(rows(batch), EVENT_STREAM_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        start_running_totals(file_event_stream(spark, folder, 1), table, ck).awaitTermination()
+        time.sleep(0.05)
+    got = {r["device"]: (r["events"], r["alerts"]) for r in spark.read.parquet(table).collect()}
+    assert got == {"cam-1": (3, 2), None: (1, 1), "cam-2": (1, 0)}
+
+
+def test_upsert_replay_leaves_table_unchanged(spark, tmp_path):
+    from trapscore.schemas import SUMMARY_SCHEMA
+    from trapscore.streaming.summaries import _merge_into, read_upserted
+    table = str(tmp_path / "table")
+    merge = _merge_into(table, ["group_key", "window_start"])
+    w0, w1 = T0, T0 + dt.timedelta(minutes=1)
+    first = spark.createDataFrame([("k1", "d", "e1", "Save", w0, w1, 0.5, 2),
+                                   ("k2", "d", "e1", "Save", w0, w1, 0.25, 1)], SUMMARY_SCHEMA)
+    second = spark.createDataFrame([("k1", "d", "e2", "Save", w0, w1, 0.75, 3)], SUMMARY_SCHEMA)
+    merge(first, 0)
+    merge(second, 1)
+    once = sorted(map(tuple, read_upserted(spark, table).collect()))
+    merge(second, 1)
+    assert sorted(map(tuple, read_upserted(spark, table).collect())) == once
+    assert len(once) == 2 and [r for r in once if r[0] == "k1"][0][-1] == 3
