@@ -179,3 +179,22 @@ def test_upsert_replay_leaves_table_unchanged(spark, tmp_path):
     merge(second, 1)
     assert sorted(map(tuple, read_upserted(spark, table).collect())) == once
     assert len(once) == 2 and [r for r in once if r[0] == "k1"][0][-1] == 3
+
+
+def test_unbounded_retention_is_exact_when_a_partition_lags(spark, tmp_path):
+    # Partition 1 is replayed two days behind partition 0; with state kept for
+    # every window the summaries still equal the batch ones.
+    def at(p, o, seconds, prob):
+        return (p, o, seconds, _payload("d1", "m1", "Save", "e1", prob))
+    lagging = [at(1, 1, 30, 0.5), at(1, 2, 45, 0.25)]
+    ahead = [at(0, 1, 10, 0.5), at(0, 2, 3 * 86400, 0.75), at(0, 3, 3 * 86400 + 5, 0.5)]
+    folder = str(tmp_path / "in")
+    _write(spark, folder, ahead)
+    _write(spark, folder, lagging)
+    q = stream_summaries.start_summary_stream(file_record_stream(spark, folder, 1), str(tmp_path / "sink"),
+                                              str(tmp_path / "ck"), retention=None)
+    q.awaitTermination()
+    got = stream_summaries.latest_summaries(spark, str(tmp_path / "sink")).toPandas()
+    want = summarize_records(decode.record_view(spark.read.parquet(folder)), 1).toPandas()
+    assert_same_rows(got, want)
+    assert int(got[got["window_start"].dt.day == 1]["event_count"].sum()) == 3

@@ -61,11 +61,14 @@ def summary_updates(events: DataFrame, window_minutes: int = 1, late: str = "dro
 
     ``late="drop"`` applies the exact per-partition late rule;
     ``late="watermark"`` uses a zero-delay global event-time watermark instead.
+    ``retention=None`` keeps every window's state: the result is then exact for
+    any interleaving of partitions, at the cost of state that grows with time.
     """
     check_window_minutes(window_minutes)
     if late == "drop":
-        kept = (accepted_and_late(events, window_minutes).filter(~F.col("is_late"))
-                .withWatermark("record_ts", retention))
+        kept = accepted_and_late(events, window_minutes).filter(~F.col("is_late"))
+        if retention is not None:
+            kept = kept.withWatermark("record_ts", retention)
     elif late == "watermark":
         kept = events.select(*SUMMARY_STREAM_INPUT).withWatermark("record_ts", "0 seconds")
     else:
@@ -95,7 +98,7 @@ def _write_updates(folder: str):
 
 
 def start_summary_stream(records: DataFrame, sink: str, checkpoint: str, window_minutes: int = 1,
-                         late: str = "drop", retention: str = DEFAULT_RETENTION,
+                         late: str = "drop", retention: str | None = DEFAULT_RETENTION,
                          available_now: bool = True, processing_time: str | None = None,
                          decoded: bool = False, decode_partitions: int | None = None):
     """Start the streaming summary job over a raw record stream.
