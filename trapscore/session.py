@@ -9,6 +9,7 @@ here when the session has none, as in local runs and tests.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,15 +47,16 @@ def build_session(master: str = "local[*]", app_name: str = "trapscore",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: on a cluster that folder must be shared
-    storage, so it is never guessed.
+    A session on one machine without that setting gets a new temporary folder. On a
+    cluster the folder must be shared storage, so it is never guessed.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state or "
-                           "intermediate tables need a shared folder")
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state or "
+                               "intermediate tables need a shared folder")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="trapscore-"))
     return root
 
 
