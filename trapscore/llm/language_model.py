@@ -1,9 +1,10 @@
 """Language-model scores from a backoff automaton over the corpus's own word pairs.
 
 Smoothed n-grams are the states and arcs of an automaton. A state is the last
-word read. Each word pair seen in training is an arc out of its first word's
-state; every other word is reached over the state's failure arc, which costs the
-state's backoff weight and leads to the empty state, where every word has an arc.
+word read, if it is common enough to tell something about the next one. Each word
+pair seen in training is an arc out of its first word's state; every other word is
+reached over the state's failure arc, which costs the backoff weight and leads to
+the empty state, where every word has an arc.
 One pass over a text from left to right carries the state and adds up the arcs'
 log-probabilities.
 
@@ -24,9 +25,11 @@ from trapscore.llm.texts import Words, mix, remainder, stage, sums
 from trapscore.sources.tables import read_table
 
 #: Base-2 logarithm of the number of documents in a block.
-BLOCK_BITS = 10
-#: Weight of the empty state in each smoothed distribution, in observations.
-BACKOFF = 50.0
+BLOCK_BITS = 12
+#: Weight of a state's failure arc: the share of the empty state in its distribution.
+BACKOFF = 0.6
+#: A word is a state if it makes up this share of all tokens, so there are at most 20,000 states.
+STATE_SHARE = 5e-5
 #: Word pairs seen less often in training have no arc.
 MIN_PAIRS = 2
 ADDED = 0.1
@@ -68,32 +71,42 @@ def _counted(keys: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[first], np.add.reduceat(counted[order].astype(np.int64), first) if len(first) else first
 
 
-def word_totals(docs: DataFrame) -> tuple[int, int]:
-    """Number of tokens and of distinct tokens in the training documents."""
+def _member(keys: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Which keys are in a sorted array."""
+    if not len(of):
+        return np.zeros(len(keys), bool)
+    return of[np.minimum(np.searchsorted(of, keys), len(of) - 1)] == keys
+
+
+def word_totals(docs: DataFrame) -> tuple[int, int, np.ndarray]:
+    """Number of tokens and of distinct tokens in the training documents, and the sorted states."""
     def run(batches):
         for _, texts in _blocks(batches):
             keys = Tokens(texts).keys
             keys, n = _counted(keys, np.ones(len(keys), bool))
             yield pa.RecordBatch.from_pydict({"ngram": keys.view(np.int64), "n": n})
 
-    row = (docs.filter("train").select("text", "block").mapInArrow(run, "ngram long, n long")
-               .groupBy("ngram").agg(F.sum("n").alias("n")).agg(F.sum("n"), F.count("*")).first())
-    return row[0] or 0, row[1]
+    totals = stage(docs.filter("train").select("text", "block").mapInArrow(run, "ngram long, n long")
+                       .groupBy("ngram").agg(F.sum("n").alias("n")), "words")
+    n_tokens, n_words = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    common = totals.filter(F.col("n") >= STATE_SHARE * n_tokens).select("ngram").toPandas()["ngram"]
+    return n_tokens, n_words, np.sort(common.to_numpy(np.int64).view(np.uint64))
 
 
-def block_automata(docs: DataFrame) -> DataFrame:
+def block_automata(docs: DataFrame, states: np.ndarray) -> DataFrame:
     """``block``, ``ngram`` and ``total``: for each block, the training counts of its words and pairs."""
     def run(batches):
         for rows, texts in _blocks(batches):
             tokens = Tokens(texts)
             train = np.repeat(rows.column("train").to_numpy(zero_copy_only=False), np.diff(tokens.offsets))
-            for keys, least in ((tokens.keys, 1), (tokens.pairs, MIN_PAIRS)):
-                keys, n = _counted(keys, train)
+            out = _member(tokens.states, states)
+            for keys, counted, least in ((tokens.keys, train, 1), (tokens.pairs[out], train[out], MIN_PAIRS)):
+                keys, n = _counted(keys, counted)
                 yield pa.RecordBatch.from_pydict({
                     "ngram": keys.view(np.int64), "block": np.full(len(keys), rows.column("block")[0].as_py()),
                     "n": n.astype(np.int32), "least": np.full(len(keys), least, np.int8)})
 
-    # An n-gram has at most one row per block here, however common it is.
+    # An n-gram has at most one row per block and Arrow batch here, however common it is.
     total = F.sum("n").over(Window.partitionBy("ngram"))
     return (docs.select("text", "block", "train").mapInArrow(run, "ngram long, block long, n int, least byte")
                 .withColumn("total", total).filter("total >= least").select("block", "ngram", "total"))
@@ -102,10 +115,10 @@ def block_automata(docs: DataFrame) -> DataFrame:
 class Automaton:
     """The arcs that one block of texts can take."""
 
-    def __init__(self, ngrams: np.ndarray, totals: np.ndarray, n_tokens: int, n_words: int):
+    def __init__(self, ngrams: np.ndarray, totals: np.ndarray, states: np.ndarray, mass: float):
         order = np.argsort(ngrams)
         self.ngrams, self.totals = ngrams[order], totals[order]
-        self.mass = n_tokens + ADDED * (n_words + 1)
+        self.states, self.mass = states, mass
 
     def count(self, keys: np.ndarray) -> np.ndarray:
         if not len(self.ngrams):
@@ -120,12 +133,10 @@ class Automaton:
         traversal can be looked up together.
         """
         seen = self.count(tokens.keys)
-        from_empty = (seen + ADDED) / self.mass
-        out_of_state = self.count(tokens.states) + BACKOFF
-        failure = np.log10(BACKOFF / out_of_state) + np.log10(from_empty)
-        pairs = self.count(tokens.pairs)
-        arc = np.log10((pairs + BACKOFF * from_empty) / out_of_state)
-        return seen, np.log10(from_empty), np.where(pairs > 0, arc, failure)
+        empty = (seen + ADDED) / self.mass
+        arc = self.count(tokens.pairs) / np.maximum(self.count(tokens.states), 1)
+        smoothed = np.where(_member(tokens.states, self.states), (1 - BACKOFF) * arc + BACKOFF * empty, empty)
+        return seen, np.log10(empty), np.log10(smoothed)
 
 
 def score(docs: DataFrame, train) -> DataFrame:
@@ -138,17 +149,18 @@ def score(docs: DataFrame, train) -> DataFrame:
     # Stored once, so that a document is in the same block whenever it is read.
     staged = stage(docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"),
                                F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")), "blocks")
-    n_tokens, n_words = word_totals(staged)
+    n_tokens, n_words, states = word_totals(staged)
+    mass = n_tokens + ADDED * (n_words + 1)
 
     def run(rows: pa.Table, arcs: pa.Table) -> pa.Table:
         tokens = Tokens([t or b"" for t in rows["text"].cast(pa.binary()).to_pylist()])
-        automaton = Automaton(arcs["ngram"].to_numpy().view(np.uint64), arcs["total"].to_numpy(), n_tokens, n_words)
+        automaton = Automaton(arcs["ngram"].to_numpy().view(np.uint64), arcs["total"].to_numpy(), states, mass)
         seen, base, smoothed = automaton.walk(tokens)
         return pa.table({"doc_id": rows["doc_id"], "train": rows["train"], "n_tokens": np.diff(tokens.offsets),
                          "n_known": sums((seen > 0).astype(np.int64), tokens.offsets),
                          "base_score": sums(base, tokens.offsets), "score": sums(smoothed, tokens.offsets)})
 
-    return (staged.groupBy("block").cogroup(block_automata(staged).groupBy("block"))
+    return (staged.groupBy("block").cogroup(block_automata(staged, states).groupBy("block"))
                   .applyInArrow(run, f"doc_id {kind}, train boolean, n_tokens long, n_known long, "
                                      "base_score double, score double")
                   .withColumn("train_tokens", F.lit(n_tokens).cast("long")))
