@@ -56,23 +56,27 @@ def _encode_words(words: list[bytes], tokenizer) -> list[bytes]:
 def encode(texts: list[bytes], path: str) -> list[bytes]:
     """Serialized ids of each text, closed by the end id.
 
-    The vocabulary never joins characters across white space, so every distinct
-    word is encoded once. A process keeps the words that it met first.
+    The vocabulary ignores case and never joins characters across white space, or a
+    letter with the comma or full stop behind it. So every distinct word is encoded
+    once. A process keeps the words that it met first.
     """
     tokenizer, known = word_tokenizer(path), _cache.setdefault(path, {})
-    words = [text.split() for text in texts]
-    new = list({w for ws in words for w in ws if w not in known})
-    special = [w for w in new if _BREAK.encode() in w]
-    if special:
-        new = [w for w in new if _BREAK.encode() not in w]
-        known.update((w, np.array(tokenizer.encode(w.decode("utf-8", "replace"), add_special_tokens=False).ids,
-                                  "<u4").tobytes()) for w in special)
-    if new:
-        known.update(zip(new, _encode_words(new, tokenizer)))
+    # Special tokens are written with "<|"; those alone depend on case.
+    words = [(text if b"<|" in text else text.lower()).split() for text in texts]
+    new = {w for ws in words for w in ws if w not in known}
+    closed = {w for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalpha()}
+    stems = ((new - closed) | {w[:-1] for w in closed} | {b",", b"."}) - known.keys()
+    special = {w for w in stems if _BREAK.encode() in w}
+    for w in special:
+        known[w] = np.array(tokenizer.encode(w.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+    plain = list(stems - special)
+    if plain:
+        known.update(zip(plain, _encode_words(plain, tokenizer)))
+    known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in closed])
     end = np.array([END_ID], "<u4").tobytes()
     out = [b"".join([*map(known.__getitem__, ws), end]) for ws in words]
     if len(known) > _CACHED_WORDS:
-        for w in [*new, *special]:
+        for w in new | stems:
             del known[w]
     return out
 
@@ -107,7 +111,7 @@ def write(docs: DataFrame, folder: str, vocabulary: str | None = None) -> None:
     spark.createDataFrame([(name, bytearray(dictionary))], "name string, data binary").write.parquet(f"{folder}/dictionary")
 
     def run(batches):
-        compress = zstandard.ZstdCompressor(**_codec(dictionary)).compress
+        compress = zstandard.ZstdCompressor(level=1, **_codec(dictionary)).compress
         part = TaskContext.get().partitionId()
         for seq, (rows, texts) in enumerate(text_slices(batches)):
             ids = encode(texts, path)
