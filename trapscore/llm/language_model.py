@@ -11,7 +11,7 @@ log-probabilities.
 The automaton of a large corpus fits no single machine. Documents are therefore
 scored in blocks, and each block receives just the n-grams that occur in it: one
 shuffle adds up the counts of every n-gram over all blocks and hands the totals
-back to the blocks that asked.
+back to the blocks that cannot know them, because other blocks have the n-gram too.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trapscore.llm.texts import Words, mix, remainder, stage, sums
+from trapscore.llm.texts import Words, mix, remainder, stage, sums, text_slices
 from trapscore.sources.tables import read_table
 
-#: Base-2 logarithm of the number of documents in a block.
-BLOCK_BITS = 12
+#: Average number of documents in a block.
+BLOCK_ROWS = 4096
 #: Weight of a state's failure arc: the share of the empty state in its distribution.
 BACKOFF = 0.6
 #: A word is a state if it makes up this share of all tokens, so there are at most 20,000 states.
@@ -35,6 +35,7 @@ MIN_PAIRS = 2
 ADDED = 0.1
 FOLDS = 10
 
+_SLICE_BYTES = 8 << 20
 _END = np.uint64(0x5851F42D4C957F2D)  # the token that closes every text, and the state before the first word
 
 
@@ -81,12 +82,12 @@ def _member(keys: np.ndarray, of: np.ndarray) -> np.ndarray:
 def word_totals(docs: DataFrame) -> tuple[int, int, np.ndarray]:
     """Number of tokens and of distinct tokens in the training documents, and the sorted states."""
     def run(batches):
-        for _, texts in _blocks(batches):
+        for _, texts in text_slices(batches, size=_SLICE_BYTES):
             keys = Tokens(texts).keys
             keys, n = _counted(keys, np.ones(len(keys), bool))
             yield pa.RecordBatch.from_pydict({"ngram": keys.view(np.int64), "n": n})
 
-    totals = stage(docs.filter("train").select("text", "block").mapInArrow(run, "ngram long, n long")
+    totals = stage(docs.filter("train").select("text").mapInArrow(run, "ngram long, n long")
                        .groupBy("ngram").agg(F.sum("n").alias("n")), "words")
     n_tokens, n_words = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = totals.filter(F.col("n") >= STATE_SHARE * n_tokens).select("ngram").toPandas()["ngram"]
@@ -94,7 +95,7 @@ def word_totals(docs: DataFrame) -> tuple[int, int, np.ndarray]:
 
 
 def block_automata(docs: DataFrame, states: np.ndarray) -> DataFrame:
-    """``block``, ``ngram`` and ``total``: for each block, the training counts of its words and pairs."""
+    """``block``, ``ngram`` and ``total``: training counts of words and pairs that a block shares with others."""
     def run(batches):
         for rows, texts in _blocks(batches):
             tokens = Tokens(texts)
@@ -108,16 +109,29 @@ def block_automata(docs: DataFrame, states: np.ndarray) -> DataFrame:
 
     # An n-gram has at most one row per block and Arrow batch here, however common it is.
     total = F.sum("n").over(Window.partitionBy("ngram"))
-    return (docs.select("text", "block", "train").mapInArrow(run, "ngram long, block long, n int, least byte")
-                .withColumn("total", total).filter("total >= least").select("block", "ngram", "total"))
+    return (docs.mapInArrow(run, "ngram long, block long, n int, least byte").withColumn("total", total)
+                .filter("total > n AND total >= least").select("block", "ngram", "total"))
 
 
 class Automaton:
-    """The arcs that one block of texts can take."""
+    """The arcs that one block of texts can take.
 
-    def __init__(self, ngrams: np.ndarray, totals: np.ndarray, states: np.ndarray, mass: float):
-        order = np.argsort(ngrams)
-        self.ngrams, self.totals = ngrams[order], totals[order]
+    ``shared`` and ``totals`` are the n-grams that other blocks have too. The counts of
+    all others are those of the block's own training texts.
+    """
+
+    def __init__(self, tokens: Tokens, train: np.ndarray, shared: np.ndarray, totals: np.ndarray,
+                 states: np.ndarray, mass: float):
+        counted = np.repeat(train, np.diff(tokens.offsets))
+        words, n_words = _counted(tokens.keys, counted)
+        pairs, n_pairs = _counted(tokens.pairs, counted)
+        n_pairs[n_pairs < MIN_PAIRS] = 0
+        # Stable order puts a shared total behind the block's own count, and the last one holds.
+        ngrams = np.concatenate((words, pairs, shared))
+        order = np.argsort(ngrams, kind="stable")
+        ngrams, totals = ngrams[order], np.concatenate((n_words, n_pairs, totals))[order]
+        last = np.concatenate((ngrams[1:] != ngrams[:-1], [True]))[:len(ngrams)]
+        self.ngrams, self.totals = ngrams[last], totals[last]
         self.states, self.mass = states, mass
 
     def count(self, keys: np.ndarray) -> np.ndarray:
@@ -146,21 +160,24 @@ def score(docs: DataFrame, train) -> DataFrame:
     and each of them counts in training.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    # Stored once, so that a document is in the same block whenever it is read.
-    staged = stage(docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"),
-                               F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")), "blocks")
-    n_tokens, n_words, states = word_totals(staged)
+    flagged = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))
+    blocks = -(-docs.count() // BLOCK_ROWS)
+    # Counting and scoring read the same shuffled texts, so these move once.
+    placed = (flagged.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, blocks))))
+                     .repartition("block").sortWithinPartitions("block"))
+    n_tokens, n_words, states = word_totals(flagged)
     mass = n_tokens + ADDED * (n_words + 1)
 
     def run(rows: pa.Table, arcs: pa.Table) -> pa.Table:
         tokens = Tokens([t or b"" for t in rows["text"].cast(pa.binary()).to_pylist()])
-        automaton = Automaton(arcs["ngram"].to_numpy().view(np.uint64), arcs["total"].to_numpy(), states, mass)
+        automaton = Automaton(tokens, rows["train"].to_numpy(), arcs["ngram"].to_numpy().view(np.uint64),
+                              arcs["total"].to_numpy(), states, mass)
         seen, base, smoothed = automaton.walk(tokens)
         return pa.table({"doc_id": rows["doc_id"], "train": rows["train"], "n_tokens": np.diff(tokens.offsets),
                          "n_known": sums((seen > 0).astype(np.int64), tokens.offsets),
                          "base_score": sums(base, tokens.offsets), "score": sums(smoothed, tokens.offsets)})
 
-    return (staged.groupBy("block").cogroup(block_automata(staged, states).groupBy("block"))
+    return (placed.groupBy("block").cogroup(block_automata(placed, states).groupBy("block"))
                   .applyInArrow(run, f"doc_id {kind}, train boolean, n_tokens long, n_known long, "
                                      "base_score double, score double")
                   .withColumn("train_tokens", F.lit(n_tokens).cast("long")))
