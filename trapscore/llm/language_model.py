@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trapscore.llm.texts import Words, mix, remainder, stage, sums, text_slices
+from trapscore.llm.texts import Words, mix, remainder, runs, stage, sums, text_slices
 from trapscore.sources.tables import read_table
 
 #: Average number of documents in a block.
@@ -79,6 +79,18 @@ def _member(keys: np.ndarray, of: np.ndarray) -> np.ndarray:
     return of[np.minimum(np.searchsorted(of, keys), len(of) - 1)] == keys
 
 
+def block_counts(texts: list[bytes], train: np.ndarray, states: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Distinct words of a block, and distinct pairs out of states, with their counts in training texts."""
+    parts: tuple[list, list] = ([], [])
+    for at, to in runs(texts):
+        tokens = Tokens(texts[at:to])
+        counted = np.repeat(train[at:to], np.diff(tokens.offsets))
+        out = _member(tokens.states, states)
+        parts[0].append(_counted(tokens.keys, counted))
+        parts[1].append(_counted(tokens.pairs[out], counted[out]))
+    return [_counted(np.concatenate([k for k, _ in part]), np.concatenate([n for _, n in part])) for part in parts]
+
+
 def word_totals(docs: DataFrame) -> tuple[int, int, np.ndarray]:
     """Number of tokens and of distinct tokens in the training documents, and the sorted states."""
     def run(batches):
@@ -98,11 +110,8 @@ def block_automata(docs: DataFrame, states: np.ndarray) -> DataFrame:
     """``block``, ``ngram`` and ``total``: training counts of words and pairs that a block shares with others."""
     def run(batches):
         for rows, texts in _blocks(batches):
-            tokens = Tokens(texts)
-            train = np.repeat(rows.column("train").to_numpy(zero_copy_only=False), np.diff(tokens.offsets))
-            out = _member(tokens.states, states)
-            for keys, counted, least in ((tokens.keys, train, 1), (tokens.pairs[out], train[out], MIN_PAIRS)):
-                keys, n = _counted(keys, counted)
+            train = rows.column("train").to_numpy(zero_copy_only=False)
+            for (keys, n), least in zip(block_counts(texts, train, states), (1, MIN_PAIRS)):
                 yield pa.RecordBatch.from_pydict({
                     "ngram": keys.view(np.int64), "block": np.full(len(keys), rows.column("block")[0].as_py()),
                     "n": n.astype(np.int32), "least": np.full(len(keys), least, np.int8)})
@@ -120,11 +129,9 @@ class Automaton:
     all others are those of the block's own training texts.
     """
 
-    def __init__(self, tokens: Tokens, train: np.ndarray, shared: np.ndarray, totals: np.ndarray,
+    def __init__(self, texts: list[bytes], train: np.ndarray, shared: np.ndarray, totals: np.ndarray,
                  states: np.ndarray, mass: float):
-        counted = np.repeat(train, np.diff(tokens.offsets))
-        words, n_words = _counted(tokens.keys, counted)
-        pairs, n_pairs = _counted(tokens.pairs, counted)
+        (words, n_words), (pairs, n_pairs) = block_counts(texts, train, states)
         n_pairs[n_pairs < MIN_PAIRS] = 0
         # Stable order puts a shared total behind the block's own count, and the last one holds.
         ngrams = np.concatenate((words, pairs, shared))
@@ -169,13 +176,18 @@ def score(docs: DataFrame, train) -> DataFrame:
     mass = n_tokens + ADDED * (n_words + 1)
 
     def run(rows: pa.Table, arcs: pa.Table) -> pa.Table:
-        tokens = Tokens([t or b"" for t in rows["text"].cast(pa.binary()).to_pylist()])
-        automaton = Automaton(tokens, rows["train"].to_numpy(), arcs["ngram"].to_numpy().view(np.uint64),
+        texts = [t or b"" for t in rows["text"].cast(pa.binary()).to_pylist()]
+        automaton = Automaton(texts, rows["train"].to_numpy(), arcs["ngram"].to_numpy().view(np.uint64),
                               arcs["total"].to_numpy(), states, mass)
-        seen, base, smoothed = automaton.walk(tokens)
-        return pa.table({"doc_id": rows["doc_id"], "train": rows["train"], "n_tokens": np.diff(tokens.offsets),
-                         "n_known": sums((seen > 0).astype(np.int64), tokens.offsets),
-                         "base_score": sums(base, tokens.offsets), "score": sums(smoothed, tokens.offsets)})
+        found: list[list[np.ndarray]] = [[np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)], [np.empty(0)]]
+        for at, to in runs(texts):
+            tokens = Tokens(texts[at:to])
+            seen, base, smoothed = automaton.walk(tokens)
+            for column, values in zip(found, (np.diff(tokens.offsets), sums((seen > 0).astype(np.int64), tokens.offsets),
+                                              sums(base, tokens.offsets), sums(smoothed, tokens.offsets))):
+                column.append(values)
+        columns = zip(("n_tokens", "n_known", "base_score", "score"), map(np.concatenate, found))
+        return pa.table({"doc_id": rows["doc_id"], "train": rows["train"], **dict(columns)})
 
     return (placed.groupBy("block").cogroup(block_automata(placed, states).groupBy("block"))
                   .applyInArrow(run, f"doc_id {kind}, train boolean, n_tokens long, n_known long, "

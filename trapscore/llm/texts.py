@@ -123,19 +123,25 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def runs(texts: list[bytes], size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Bounds of successive runs of texts with at most ``size`` bytes, or one longer text."""
+    at = 0
+    while at < len(texts):
+        to, total = at, 0
+        while to < len(texts) and (to == at or total + len(texts[to]) <= size):
+            total += len(texts[to])
+            to += 1
+        yield at, to
+        at = to
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut Arrow batches into runs of rows with about ``size`` bytes of text (null: empty)."""
     for batch in batches:
         texts = [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
-        at = 0
-        while at < len(texts):
-            to, total = at, 0
-            while to < len(texts) and (to == at or total + len(texts[to]) <= size):
-                total += len(texts[to])
-                to += 1
+        for at, to in runs(texts, size):
             yield batch.slice(at, to - at), texts[at:to]
-            at = to
 
 
 def remainder(column: str, divisor: int) -> Column:
