@@ -22,9 +22,14 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: str | Column) -> Column:
+    """Text without surrounding white space: spaces, tabs and line breaks."""
+    return F.btrim(col(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def text_norm(c: str | Column) -> Column:
-    """Surrounding spaces removed and lower-cased; null stays null."""
-    return F.lower(F.trim(col(c)))
+    """Surrounding white space removed and lower-cased; null stays null."""
+    return F.lower(strip(c))
 
 
 def device_norm(c: str | Column = "device_id") -> Column:

@@ -1,7 +1,7 @@
 """Species label normalisation.
 
 Labels arrive with case, padding, '_' versus space and composed versus
-decomposed accents varying. The normal form is Unicode NFC, surrounding spaces
+decomposed accents varying. The normal form is Unicode NFC, surrounding white space
 removed, lower case and each inner space replaced by '_'. Spark has no
 Unicode normalisation function, so NFC runs in an Arrow-batched pandas UDF
 that normalises each distinct value of a batch once; the remaining steps are
@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from trapscore.functions.columns import col
+from trapscore.functions.columns import col, strip
 
 
 def _nfc(values: pd.Series) -> pd.Series:
@@ -35,4 +35,4 @@ nfc = F.pandas_udf(_nfc, StringType()).asNondeterministic()
 
 def species_norm(c: str | Column = "label") -> Column:
     """NFC, trimmed, lower-cased, inner spaces to '_'."""
-    return F.regexp_replace(F.lower(F.trim(nfc(col(c)))), " ", "_")
+    return F.regexp_replace(F.lower(strip(nfc(col(c)))), " ", "_")

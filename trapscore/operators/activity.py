@@ -8,7 +8,7 @@ table of per-chunk boundaries or local sessions is ordered per camera.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trapscore.functions.columns import (
@@ -134,8 +134,9 @@ def device_silence_gaps(events: DataFrame, gap_hours: float = 6,
 def anomaly_devices(events: DataFrame, z_limit: float = 3.0, min_days: int = 8) -> DataFrame:
     """Camera-days whose mean confidence is far from the camera's other days.
 
-    The leave-one-out mean and sample deviation come from per-camera sums of
-    the day means and their squares, so no day is compared pairwise.
+    Each day is compared with the list of the camera's other day means, which is no
+    longer than the archive has days. Days whose others all agree have no deviation
+    to be measured in, and are not reported.
     """
     recs = distinct_records(events.filter(F.col("device_id").isNotNull()),
                             ["device_id", "record_ts", "probability"])
@@ -143,23 +144,19 @@ def anomaly_devices(events: DataFrame, z_limit: float = 3.0, min_days: int = 8)
     daily = (recs.groupBy(device_norm().alias("device"), utc_day().alias("day"))
                  .agg(F.count(F.lit(1)).alias("events"), F.avg(F.when(~F.isnan(p), p)).alias("day_mean")))
     with_mean = daily.filter(F.col("day_mean").isNotNull())
-    dev = Window.partitionBy("device")
-    k = F.count(F.lit(1)).over(dev)
-    s1 = F.sum("day_mean").over(dev)
-    m = with_mean.withColumn("_k", k).withColumn("_s1", s1).filter(F.col("_k") >= min_days)
-    others_n = F.col("_k") - 1
-    others_mean = (F.col("_s1") - F.col("day_mean")) / others_n
-    # Deviation of the other days around their own mean, from centred values of the camera.
-    dev_all_mean = F.col("_s1") / F.col("_k")
-    m = m.withColumn("_c", F.col("day_mean") - dev_all_mean)
-    m = m.withColumn("_css", F.sum(F.col("_c") * F.col("_c")).over(dev))
-    # Sum of squares of the others around their mean:
-    # css_all - c_i^2 - (c_i^2) / (k - 1)  (removing one point from a centred set).
-    others_ss = F.col("_css") - F.col("_c") * F.col("_c") * F.col("_k") / others_n
-    sd = F.sqrt(F.greatest(others_ss, F.lit(0.0)) / (others_n - 1))
-    z = (F.col("day_mean") - others_mean) / sd
-    return (m.withColumn("_sd", sd).withColumn("z", F.when(F.col("_sd") > 0, z))
-             .filter(F.col("z").isNotNull() & (F.abs("z") >= z_limit))
+    days = F.collect_list(F.struct("day", "day_mean")).over(Window.partitionBy("device"))
+    others = F.transform(F.filter(days, lambda d: d["day"] != F.col("day")), lambda d: d["day_mean"])
+    m = with_mean.withColumn("_others", others).filter(F.size("_others") >= min_days - 1)
+
+    def total(values) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+
+    m = m.withColumn("_mean", total(F.col("_others")) / F.size("_others"))
+    squares = total(F.transform("_others", lambda x: (x - F.col("_mean")) * (x - F.col("_mean"))))
+    m = m.withColumn("_sd", F.sqrt(squares / (F.size("_others") - 1)))
+    # Equal days can differ in the last digits of their means.
+    z = F.when(F.col("_sd") > 1e-12, (F.col("day_mean") - F.col("_mean")) / F.col("_sd"))
+    return (m.withColumn("z", z).filter(F.abs("z") >= z_limit)
              .select("device", "day", "day_mean", "z", "events"))
 
 

@@ -58,7 +58,7 @@ def fit_platt(examples: DataFrame, min_examples: int = MIN_EXAMPLES,
             else:
                 base = r["n1"] / r["n"]
                 params[r["model"]] = np.array([0.0, math.log(base / (1 - base))])
-        schema = "model string, a double, b double"
+        schema = "fitted string, a double, b double"
         active = dict(params)
         for _ in range(max_iterations):
             if not active:
@@ -67,7 +67,7 @@ def fit_platt(examples: DataFrame, min_examples: int = MIN_EXAMPLES,
             z = F.col("a") * F.col("x") + F.col("b")
             s = 1 / (1 + F.exp(-z))
             w = s * (1 - s)
-            sums = (ex.join(F.broadcast(cur), "model")
+            sums = (ex.join(cur, F.col("model").eqNullSafe(F.col("fitted")))
                       .groupBy("model")
                       .agg(F.sum((s - F.col("y")) * F.col("x")).alias("ga"), F.sum(s - F.col("y")).alias("gb"),
                            F.sum(w * F.col("x") * F.col("x")).alias("haa"), F.sum(w * F.col("x")).alias("hab"),
@@ -84,10 +84,10 @@ def fit_platt(examples: DataFrame, min_examples: int = MIN_EXAMPLES,
             for m in done:
                 active.pop(m, None)
         coefficients = spark.createDataFrame(
-            [(m, float(p[0]), float(p[1])) for m, p in params.items()], "model string, a double, b double")
+            [(m, float(p[0]), float(p[1])) for m, p in params.items()], schema)
         z = F.col("a") * F.col("x") + F.col("b")
         losses = {r["model"]: r["log_loss"] for r in
-                  ex.join(F.broadcast(coefficients), "model")
+                  ex.join(coefficients, F.col("model").eqNullSafe(F.col("fitted")))
                     .groupBy("model").agg(F.avg(_softplus(z) - F.col("y") * z).alias("log_loss")).collect()}
         # One row per model: small enough to build on the driver, and independent of the cache.
         rows = [(m, info[m][0], float(params[m][0]) if m in params else None,

@@ -8,30 +8,23 @@ from pyspark.sql import functions as F
 from trapscore.functions.columns import device_norm, utc_day
 from trapscore.operators.records import distinct_records
 
-# Largest number of records one sub-stratum sorts in the first selection round.
-ROWS_PER_SALT = 1 << 20
+# Parts that a stratum is split into before the first selection, so that no camera fills a task.
+SALTS = 64
 
 
-def sampled_event_audit(events: DataFrame, per_stratum: int = 5, seed: int = 17,
-                        rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def sampled_event_audit(events: DataFrame, per_stratum: int = 5, seed: int = 17) -> DataFrame:
     """Exactly min(per_stratum, size) records per camera and day, uniformly at random.
 
-    Each record gets a seeded hash as its random key; the sample is the
-    records with the smallest keys. A stratum is split into as many salted
-    sub-strata as its size needs (stratum sizes come from a partial
-    aggregate); the smallest keys are taken per sub-stratum and then among
-    those few candidates per stratum, which gives the same records.
+    Each record gets a seeded hash as its random key; the sample is the records
+    with the smallest keys. They are taken first in each of a stratum's parts, then
+    among those few candidates, which gives the same records. Records without a
+    camera are a stratum of their own.
     """
     recs = distinct_records(events, ["device_id", "record_ts", "UUID", "model_id", "label", "probability"])
-    key = F.xxhash64(F.lit(seed), "source_topic", "source_partition", "source_offset")
-    s = recs.withColumn("device", device_norm()).withColumn("day", utc_day()).withColumn("_key", key)
-    # Sizes only choose how many sub-strata to use, so copies may count twice here:
-    # they come from the raw input with a partial aggregate, not from the deduplicated rows.
-    sizes = events.select(device_norm().alias("device"), utc_day().alias("day")).groupBy("device", "day").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_salt))).cast("int").alias("_salts"))
-    s = (s.join(sizes, ["device", "day"])
-          .withColumn("_salt", F.pmod(F.hash(F.lit(seed + 1), "source_topic", "source_partition",
-                                             "source_offset"), F.col("_salts"))))
+    place = ["source_topic", "source_partition", "source_offset"]
+    s = (recs.withColumn("device", device_norm()).withColumn("day", utc_day())
+             .withColumn("_key", F.xxhash64(F.lit(seed), *place))
+             .withColumn("_salt", F.pmod(F.hash(F.lit(seed + 1), *place), F.lit(SALTS))))
     order = ["_key", "source_topic", "source_partition", "source_offset"]
     first = F.row_number().over(Window.partitionBy("device", "day", "_salt").orderBy(*order))
     cand = s.withColumn("_r", first).filter(F.col("_r") <= per_stratum)

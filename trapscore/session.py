@@ -76,6 +76,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any storage that the session can reach."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local folders can be listed."""
     if path.startswith("file://"):

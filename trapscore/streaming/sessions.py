@@ -128,4 +128,4 @@ def current_sessions(spark: SparkSession, sink: str, gap_minutes: int = 10) -> D
     return live.select("device", F.timestamp_micros("start_us").alias("session_start"),
                        F.timestamp_micros(F.col("last_us") + F.lit(gap_minutes * MICROS_PER_MINUTE))
                        .alias("session_end"),
-                       "events", (F.col("p_sum") / F.col("p_count")).alias("mean_probability"))
+                       "events", F.try_divide("p_sum", "p_count").alias("mean_probability"))

@@ -8,7 +8,8 @@ it keeps the count, the sum and the last attributes by arrival order, emits
 the rows that changed in each trigger, and drops the state of windows older
 than the event-time watermark. The late rule itself is exact and per
 partition; the watermark only expires state, so its delay (``retention``)
-must exceed how far one partition can lag behind the others.
+must exceed how far one partition can lag behind the others. Without a delay, the
+default, windows are kept for good.
 
 Sinks are written per micro-batch into a folder named by the batch id and
 overwritten on retry, so a replayed batch leaves the output unchanged.
@@ -28,12 +29,15 @@ from trapscore.operators.summaries import BUILD_SUMMARIES_SQL as _BUILD_SUMMARIE
 from trapscore.operators.summaries import LATE_RECORDS_SQL
 from trapscore.operators.summary_export import encode_summaries
 from trapscore.schemas import SUMMARY_COLUMNS
+from trapscore.session import path_exists
 from trapscore.streaming.partition_order import order_partitions
 
 SUMMARY_STREAM_INPUT = ["source_topic", "source_partition", "source_offset", "record_ts",
                         "device_id", "model_id", "image_decision", "experiment_id", "probability"]
 
-DEFAULT_RETENTION = "1 day"
+# By default no window expires, so no accepted record is ever lost however far one
+# partition lags behind the others.
+DEFAULT_RETENTION = None
 
 
 def decoded_stream(records: DataFrame, decode_partitions: int | None = None) -> DataFrame:
@@ -56,7 +60,7 @@ def accepted_and_late(events: DataFrame, window_minutes: int = 1) -> DataFrame:
 
 
 def summary_updates(events: DataFrame, window_minutes: int = 1, late: str = "drop",
-                    retention: str = DEFAULT_RETENTION) -> DataFrame:
+                    retention: str | None = DEFAULT_RETENTION) -> DataFrame:
     """Running summaries per group key and window of an event stream.
 
     ``late="drop"`` applies the exact per-partition late rule;
@@ -178,10 +182,8 @@ def _merge_into(table: str, spark_key_cols: list[str]):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updates = batch.select(*SUMMARY_COLUMNS).withColumn("window_day", F.to_date("window_start"))
-        try:
-            stored = spark.read.parquet(table)
-        except Exception:
-            stored = None
+        # Only a table that does not exist yet counts as empty; a failed read stops the job.
+        stored = spark.read.parquet(table) if path_exists(spark, table) else None
         current = None
         if stored is not None:
             # Only the window days present in the batch are read and rewritten.
@@ -198,7 +200,7 @@ def _merge_into(table: str, spark_key_cols: list[str]):
 
 
 def start_upsert_summaries(records: DataFrame, table: str, checkpoint: str, window_minutes: int = 1,
-                           retention: str = DEFAULT_RETENTION, available_now: bool = True,
+                           retention: str | None = DEFAULT_RETENTION, available_now: bool = True,
                            decode_partitions: int | None = None):
     """Merge each trigger's summary updates into a keyed table (update or insert).
 
