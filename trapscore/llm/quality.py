@@ -23,6 +23,8 @@ BUCKET_BITS = 16
 GRAM_BYTES = 4
 #: Mean log ratio per n-gram below which a document is rejected. Clean text lies above -0.25.
 THRESHOLD = -0.4
+#: Labelled documents that the trusted side is estimated from, at most.
+MAX_TRUSTED = 1_000_000
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
@@ -144,10 +146,17 @@ def keep_good(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD)
     return docs.mapInArrow(run, docs.schema)
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that people labelled as good."""
-    good = labels.filter("quality = 1").select("doc_id")
-    return docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRUSTED) -> DataFrame:
+    """Documents that people labelled as good: all of them, or about ``max_rows`` chosen by a hash of the id.
+
+    A list of at most that many ids is small enough for every task, so the texts stay
+    where they are read.
+    """
+    good = labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    share = min(1, max_rows / max(1, good.count()))
+    places = 1 << 30
+    chosen = good.filter(F.pmod(F.xxhash64("doc_id"), F.lit(places)) < int(share * places))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
