@@ -12,6 +12,7 @@ have no finite minimiser and get null coefficients.
 from __future__ import annotations
 
 import math
+import warnings
 
 import numpy as np
 from pyspark import StorageLevel
@@ -83,6 +84,8 @@ def fit_platt(examples: DataFrame, min_examples: int = MIN_EXAMPLES,
                     done.append(r["model"])
             for m in done:
                 active.pop(m, None)
+        if active:
+            warnings.warn(f"no convergence after {max_iterations} steps for models {sorted(map(str, active))}")
         coefficients = spark.createDataFrame(
             [(m, float(p[0]), float(p[1])) for m, p in params.items()], schema)
         z = F.col("a") * F.col("x") + F.col("b")

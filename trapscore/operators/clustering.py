@@ -2,7 +2,7 @@
 
 Each camera (normalised id) is described by its event volume, the mean and
 spread of its confidence, its alert rate and deleted share, and the share of
-its events in each of the most common species. Features are standardised and
+its events in each of the most common species and in all others. Features are standardised and
 clustered with k-means; the model runs distributed over the per-camera rows.
 """
 
@@ -39,8 +39,10 @@ def device_features(events: DataFrame, top_species: int = 10) -> DataFrame:
     mix = species.groupBy("device").pivot("species", common).agg(F.sum("n"))
     mix = mix.select("device", *[F.coalesce(F.col(f"`{s}`"), F.lit(0)).alias(f"mix_{i}")
                                  for i, s in enumerate(common)])
+    counted = sum((F.col(f"mix_{i}") for i in range(len(common))), F.lit(0))
     feats = base.join(mix, "device", "left").na.fill(0.0)
     shares = [(F.col(f"mix_{i}") / F.col("events")).alias(f"mix_{i}") for i in range(len(common))]
+    shares.append(((F.col("events") - counted) / F.col("events")).alias("mix_other"))
     return feats.select("device", "events", "mean_probability", "std_probability", "alert_rate",
                         "deleted_share", *shares)
 

@@ -158,17 +158,17 @@ def sliding_window_means(events: DataFrame, size_minutes: int = 10,
                          slide_minutes: int = 1) -> DataFrame:
     """Hopping-window count and mean probability per group key.
 
-    Each record is expanded into the size / slide windows holding it; the
-    expansion is a fixed factor, and the aggregate is partial before the
-    shuffle.
+    Records are first summed per pane of one slide. Only the panes are expanded
+    into the size / slide windows holding them.
     """
     recs = distinct_records(events, SUMMARY_INPUT)
-    expanded = recs.select(group_key().alias("group_key"), prob_or_zero().alias("_p"),
-                           F.explode(hopping_window_starts("record_ts", size_minutes,
-                                                           slide_minutes)).alias("window_start"))
+    panes = (recs.groupBy(group_key().alias("group_key"), window_start("record_ts", slide_minutes).alias("_pane"))
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum(prob_or_zero()).alias("_total")))
+    starts = hopping_window_starts("_pane", size_minutes, slide_minutes)
+    expanded = panes.select("group_key", "_n", "_total", F.explode(starts).alias("window_start"))
     return (expanded.groupBy("group_key", "window_start")
-                    .agg(F.count(F.lit(1)).alias("event_count"),
-                         F.avg("_p").alias("average_probability"))
+                    .agg(F.sum("_n").alias("event_count"),
+                         (F.sum("_total") / F.sum("_n")).alias("average_probability"))
                     .withColumn("window_end", window_end("window_start", size_minutes))
                     .select("group_key", "window_start", "window_end", "event_count",
                             "average_probability"))

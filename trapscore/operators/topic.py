@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapscore.operators.records import distinct_records
@@ -32,12 +32,17 @@ def offset_coverage(raw: DataFrame) -> DataFrame:
 
 
 def hot_keys(raw: DataFrame, min_share: float = 0.05) -> DataFrame:
-    """Record keys holding at least ``min_share`` of their partition's records."""
+    """Record keys holding at least ``min_share`` of their partition's records.
+
+    Partition totals are partial sums joined back to the keys, so no task gathers
+    all keys of a partition.
+    """
     recs = distinct_records(raw, ["record_key"])
     counts = (recs.groupBy("source_partition", F.col("record_key").cast("string").alias("record_key"))
                   .agg(F.count(F.lit(1)).alias("records")))
-    total = F.sum("records").over(Window.partitionBy("source_partition"))
-    return (counts.withColumn("partition_records", total)
+    totals = (counts.groupBy(F.col("source_partition").alias("_partition"))
+                    .agg(F.sum("records").alias("partition_records")))
+    return (counts.join(totals, F.col("source_partition").eqNullSafe(F.col("_partition")))
                   .withColumn("share", F.col("records") / F.col("partition_records"))
                   .filter(F.col("share") >= min_share)
                   .select("source_partition", "record_key", "records", "share", "partition_records"))
