@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trapscore.functions.windows import tumbling_window as _tumbling_window
-from trapscore.operators import activity, alerts, annotations, lateness, models, registry
+from trapscore.operators import activity, alerts, annotations, field_reports, lateness, models, registry
 from trapscore.operators import sampling, scores, sketches, summaries, topic
 from trapscore.operators.records import distinct_records
 from trapscore.sources import (
@@ -256,6 +256,23 @@ def alert_threshold_tuning(spark: SparkSession, base: str) -> DataFrame:
     return annotations.alert_threshold_tuning(_events(spark, base), read_annotations(spark, base))
 
 
+# Field work --------------------------------------------------------------------
+
+def species_detection_rates(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
+    """Independent detections per 100 camera-days for each site and species."""
+    return field_reports.species_detection_rates(_events(spark, base), read_devices(spark, base), gap_minutes)
+
+
+def model_switch_effect(spark: SparkSession, base: str, threshold: float = 0.3) -> DataFrame:
+    """Change in confidence and alert rate on cameras that went from one model to another."""
+    return field_reports.model_switch_effect(_events(spark, base), read_experiments(spark, base), threshold)
+
+
+def wrongly_deleted_images(spark: SparkSession, base: str) -> DataFrame:
+    """Images marked for deletion in which people saw an animal, with the time they will be gone."""
+    return field_reports.wrongly_deleted_images(_events(spark, base), read_annotations(spark, base))
+
+
 # Summaries of the archive -----------------------------------------------------
 
 def with_group_key(spark: SparkSession, base: str) -> DataFrame:
