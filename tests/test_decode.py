@@ -44,6 +44,19 @@ CASES = [
     (None, "not_json", None, None),
     (b'{"UUID":"\xff\xfe"}', "not_json", None, None),
     (b'{"gps":{"lat":1}}', "unknown_field", None, None),
+    (b'{"label":{"a":1,"a":2}}', "bad_type", None, None),
+    (b'{"gps":{"a":1,"a":2}}', "unknown_field", None, None),
+    (b'{"label":{"a":1,"a":2}', "not_json", None, None),
+]
+
+# Text fields that were sent as numbers keep their digits.
+NUMBERS = [
+    (b'{"label": 1.50}', "1.50"),
+    (b'{"UUID":"a,\\"label\\":7", "label" :1e3 , "user_id":"x"}', "1e3"),
+    (b'{"label":12345678901234567890123456789012345678901234}', "12345678901234567890123456789012345678901234"),
+    (b'{"label":7.10,"label":-0.0} "label":5', "-0.0"),
+    (b'{"label":7.10,"label":"x"}', "x"),
+    (b'{"probability":0.50,"label":"1.50"}', "1.50"),
 ]
 
 
@@ -70,6 +83,12 @@ def test_payload_rules(classified, i):
         assert row["image_count"] == count
 
 
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    raw = spark.createDataFrame([(b"k", v, "t", 0, i, TS) for i, (v, _) in enumerate(NUMBERS)], RAW_RECORD_SCHEMA)
+    found = decode.decode_events(decode.read_events(raw)).orderBy("source_offset").collect()
+    assert [r["label"] for r in found] == [text for _, text in NUMBERS]
+
+
 def test_repeated_key_takes_last_value_and_numbers_keep_text(classified):
     assert classified[16]["UUID"] == "b"
     assert classified[14]["model_id"] == "7"

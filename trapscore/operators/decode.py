@@ -16,11 +16,16 @@ Arrays, objects or booleans in fields, bare ``NaN``, single quotes, the literal
 Everything runs in the JVM: ``from_json`` with strict options parses each
 field into a ``variant`` so that its JSON type can be checked, and
 ``json_object_keys`` lists the top-level keys, repeats included, for the
-unknown-field check. A repeated key takes its last value.
+unknown-field check. A repeated key takes its last value. Variants neither keep a
+number's digits as sent nor accept a nested object that repeats a key; both are rare
+and get an expression of their own.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +34,7 @@ from trapscore.operators.records import distinct_records
 from trapscore.schemas import ENVELOPE_COLUMNS, EVENT_FIELDS, RECORD_COLUMNS
 
 _CORRUPT = "_corrupt"
+_STRING_SCHEMA = "struct<" + ", ".join(f"`{f}`: string" for f in [*EVENT_FIELDS, _CORRUPT]) + ">"
 _VARIANT_SCHEMA = ("struct<" + ", ".join(f"`{f}`: variant" for f in EVENT_FIELDS)
                    + f", `{_CORRUPT}`: string>")
 
@@ -49,6 +55,10 @@ _JSON_OPTIONS = {
 _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 _JSON_INTEGER = r"^-?(0|[1-9][0-9]*)$"
 
+# A JSON string, and the members of a flat object that lie before another one.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_MEMBERS = rf'^\s*\{{(?:\s*{_JSON_STRING}\s*:\s*(?:{_JSON_STRING}|[^",\s}}]++)\s*,)*\s*'
+
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 # Reasons a record is rejected, in the order they are tested.
@@ -129,6 +139,12 @@ def _probability(kind: Column, text: Column, number: Column) -> tuple[Column, Co
     return valid, value
 
 
+def _number_text(name: str, text: Column) -> Column:
+    """A number of a flat object as it was sent; ``text`` if its key is written with escapes."""
+    sent = F.regexp_extract("_text", rf'{_MEMBERS}"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(sent != "", sent).otherwise(text)
+
+
 def _text_field(kind: Column, text: Column) -> tuple[Column, Column]:
     """(valid, value) of a string field: strings, numbers as their text, null."""
     valid = kind.isNull() | kind.isin("VOID", "STRING") | _is_number(kind)
@@ -149,12 +165,14 @@ def classify_records(records: DataFrame) -> DataFrame:
     text = F.when(F.is_valid_utf8(raw_text), raw_text)
     parsed = F.from_json(text, _VARIANT_SCHEMA, _JSON_OPTIONS)
     df = records.withColumn("_text", text).withColumn("_parsed", parsed)
-    is_object = (F.col("_text").isNotNull() & F.col("_parsed").isNotNull()
-                 & F.col(f"_parsed.{_CORRUPT}").isNull())
-    keys = F.when(is_object, F.json_object_keys(F.col("_text")))
+    typed = F.col("_parsed").isNotNull() & F.col(f"_parsed.{_CORRUPT}").isNull()
     per_field = [c for name in EVENT_FIELDS for c in _field_columns(name)]
-    df = df.select("*", (is_object & keys.isNotNull()).alias("_is_object"), keys.alias("_keys"),
-                   *per_field).drop("_parsed", "_text")
+    df = df.select("*", typed.alias("_typed"), *per_field).drop("_parsed")
+    as_strings = F.from_json("_text", _STRING_SCHEMA, _JSON_OPTIONS)
+    is_object = F.col("_text").isNotNull() & F.when(F.col("_typed"), F.lit(True)).otherwise(
+        as_strings.isNotNull() & as_strings[_CORRUPT].isNull())
+    keys = F.when(is_object, F.json_object_keys(F.col("_text")))
+    df = df.select("*", (is_object & keys.isNotNull()).alias("_is_object"), keys.alias("_keys"))
     known = F.array(*[F.lit(f) for f in EVENT_FIELDS])
     unknown = F.filter(F.col("_keys"), lambda k: ~F.array_contains(known, k))
 
@@ -166,18 +184,16 @@ def classify_records(records: DataFrame) -> DataFrame:
         elif name == "probability":
             ok, val = _probability(kind, txt, F.col(f"_d_{name}"))
         else:
-            ok, val = _text_field(kind, txt)
+            ok, val = _text_field(kind, F.when(_is_number(kind), _number_text(name, txt)).otherwise(txt))
         checks.append(F.coalesce(ok, F.lit(False)))
         values.append(val.alias(name))
-    types_ok = checks[0]
-    for c in checks[1:]:
-        types_ok = types_ok & c
+    types_ok = reduce(and_, checks, F.col("_typed"))
 
     reason = (F.when(is_null_literal("record_value"), F.lit(REASON_NULL_LITERAL))
                .when(~F.col("_is_object"), F.lit(REASON_NOT_JSON))
                .when(F.size(unknown) > 0, F.lit(REASON_UNKNOWN_FIELD))
                .when(~types_ok, F.lit(REASON_BAD_TYPE)))
-    helpers = [c for c in df.columns if c.startswith(("_k_", "_s_", "_d_"))]
+    helpers = [c for c in df.columns if c.startswith(("_k_", "_s_", "_d_")) or c in ("_typed", "_text")]
     return (df.select(*[c for c in df.columns if c not in helpers],
                       reason.alias("reason"), F.struct(*values).alias("_event"),
                       unknown.alias("_unknown_fields"))
