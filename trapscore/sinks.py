@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 
 def write_messages(messages: DataFrame, path: str | None = None, kafka_brokers: str | None = None,
@@ -21,3 +22,11 @@ def write_messages(messages: DataFrame, path: str | None = None, kafka_brokers:
         messages.write.mode(mode).json(path)
     else:
         raise ValueError("give a folder or Kafka brokers and a topic")
+
+
+def triggered(writer: DataStreamWriter, available_now: bool = True,
+              processing_time: str | None = None) -> DataStreamWriter:
+    """Set when micro-batches start: at an interval, until the stored input is read, or one after another."""
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    return writer.trigger(availableNow=True) if available_now else writer

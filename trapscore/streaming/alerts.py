@@ -3,30 +3,39 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trapscore.functions.columns import MICROS_PER_MINUTE, device_norm, seconds_between
 from trapscore.operators import decode
-from trapscore.operators.alerts import DEFAULT_THRESHOLD, build_alerts, encode_alerts, is_alert
-from trapscore.sinks import write_messages
+from trapscore.operators.alerts import DEFAULT_THRESHOLD, build_alerts, check_threshold, encode_alerts, is_alert
+from trapscore.schemas import RECORD_COLUMNS
+from trapscore.sinks import triggered, write_messages
 from trapscore.streaming.partition_order import order_partitions
 
+
+_ALERT_MESSAGE = ("priority string, description string, source_topic string, experiment_id string, "
+                  "timestamp long, event_data struct<UUID: string, probability: double>")
+
+
 def start_alert_stream(records: DataFrame, sink: str | None, checkpoint: str,
                        threshold: float = DEFAULT_THRESHOLD, audit: str | None = None,
-                       exclude_decision: str | None = None, kafka_brokers: str | None = None,
-                       topic: str | None = None, available_now: bool = True):
+                       quarantine: str | None = None, exclude_decision: str | None = None,
+                       kafka_brokers: str | None = None, topic: str | None = None,
+                       available_now: bool = True, processing_time: str | None = None):
     """The alert job on a raw record stream.
 
     Each trigger classifies its records once. When ``audit`` is given, every
-    record is first appended to the audit table with its outcome; then the
-    alerts of the valid records are written as keyed JSON messages to a
-    folder per batch (overwritten on retry) or published to a Kafka topic.
-    The alert time is the trigger's processing time.
+    record is first appended to the audit table with its outcome; ``quarantine``
+    takes the invalid records with their bytes and a reason. Then the alerts of
+    the valid records are written as keyed JSON messages to a folder per batch
+    (overwritten on retry) or published to a Kafka topic. The alert time is the
+    trigger's processing time.
     """
-    from pyspark import StorageLevel
+    check_threshold(threshold)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = decode.classify_records(decode.record_view(batch)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -37,6 +46,10 @@ def start_alert_stream(records: DataFrame, sink: str | None, checkpoint: str,
                 (classified.select("source_topic", "source_partition", "source_offset", "record_ts",
                                    outcome.alias("outcome"), "reason")
                            .write.mode("overwrite").parquet(f"{audit}/batch_id={batch_id}"))
+            if quarantine:
+                (classified.filter(F.col("invalid") & (F.col("reason") != decode.REASON_NULL_LITERAL))
+                           .select(*RECORD_COLUMNS, "reason")
+                           .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
             events = decode.valid_events(classified)
             messages = encode_alerts(build_alerts(events, threshold, exclude=exclude_decision))
             target = f"{sink}/batch_id={batch_id}" if sink else None
@@ -45,9 +58,17 @@ def start_alert_stream(records: DataFrame, sink: str | None, checkpoint: str,
             classified.unpersist()
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return triggered(writer, available_now, processing_time).start()
+
+
+def published_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """The alerts in a folder of messages, one row per alerting record."""
+    messages = (spark.read.schema("source_partition int, source_offset long, key string, value string").json(sink)
+                     .withColumn("m", F.from_json("value", _ALERT_MESSAGE)))
+    return (messages.select("m.source_topic", "source_partition", "source_offset", "key", "m.priority",
+                            "m.description", "m.experiment_id", "m.timestamp", "m.event_data.UUID",
+                            "m.event_data.probability")
+                    .dropDuplicates(["source_topic", "source_partition", "source_offset"]))
 
 
 _FIRST_ALERT_SCHEMA = T.StructType([

@@ -30,11 +30,15 @@ from trapscore.operators.summaries import LATE_RECORDS_SQL
 from trapscore.operators.summary_export import encode_summaries
 from trapscore.schemas import SUMMARY_COLUMNS
 from trapscore.session import path_exists
+from trapscore.sinks import triggered, write_messages
 from trapscore.streaming.partition_order import order_partitions
 
 SUMMARY_STREAM_INPUT = ["source_topic", "source_partition", "source_offset", "record_ts",
                         "device_id", "model_id", "image_decision", "experiment_id", "probability"]
 
+_SUMMARY_MESSAGE = ("device_id string, experiment_id string, image_decision string, window_start timestamp, "
+                    "window_end timestamp, average_probability double, event_count long")
+
 # By default no window expires, so no accepted record is ever lost however far one
 # partition lags behind the others.
 DEFAULT_RETENTION = None
@@ -124,6 +128,36 @@ def start_summary_stream(records: DataFrame, sink: str, checkpoint: str, window_
     return writer.start()
 
 
+def start_publishing_summaries(records: DataFrame, checkpoint: str, sink: str | None = None,
+                               kafka_brokers: str | None = None, topic: str | None = None,
+                               window_minutes: int = 1, available_now: bool = True,
+                               processing_time: str | None = None, decode_partitions: int | None = None):
+    """Publish every changed window summary as a keyed JSON message.
+
+    Messages go to a Kafka topic, or to one folder per trigger under ``sink``. A
+    trigger sends one message per changed key and window, so consumers that keep the
+    latest one always hold the current summary.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        target = f"{sink}/batch_id={batch_id}" if sink else None
+        write_messages(encode_summaries(batch.select(*SUMMARY_COLUMNS)), target, kafka_brokers, topic)
+
+    updates = summary_updates(decoded_stream(records, decode_partitions), window_minutes)
+    writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(publish))
+    return triggered(writer, available_now, processing_time).start()
+
+
+def published_summaries(spark: SparkSession, sink: str) -> DataFrame:
+    """The last message of each key and window in a folder of summary messages."""
+    messages = (spark.read.schema("key string, value string, batch_id long").json(sink)
+                     .select("key", "batch_id", F.from_json("value", _SUMMARY_MESSAGE).alias("m")))
+    return (messages.groupBy("key", F.col("m.window_start").alias("window_start"))
+                    .agg(F.max_by("m", "batch_id").alias("m"))
+                    .select("key", "m.device_id", "m.experiment_id", "m.image_decision", "window_start",
+                            "m.window_end", "m.average_probability", "m.event_count"))
+
+
 def latest_summaries(spark: SparkSession, sink: str) -> DataFrame:
     """The latest update per group key and window written to a summary sink."""
     updates = spark.read.parquet(f"{sink}/updates")
@@ -154,29 +188,6 @@ def start_late_side_output(events: DataFrame, sink: str, checkpoint: str, window
     return writer.start()
 
 
-def start_final_only_summaries(events: DataFrame, sink: str, checkpoint: str, window_minutes: int = 1,
-                               available_now: bool = True):
-    """Append each window once, after the largest record time seen reaches its end."""
-    check_window_minutes(window_minutes)
-    kept = (accepted_and_late(events, window_minutes).filter(~F.col("is_late"))
-            .withWatermark("record_ts", "0 seconds"))
-    agg = (kept.groupBy(group_key().alias("group_key"),
-                        F.window("record_ts", f"{window_minutes} minutes").alias("_w"))
-               .agg(F.count(F.lit(1)).alias("event_count"),
-                    F.sum(prob_or_zero()).alias("_total"),
-                    F.max_by(F.struct("experiment_id", "device_id", "image_decision"),
-                             F.struct("source_offset", "source_partition")).alias("_last")))
-    out = agg.select("group_key", "_last.device_id", "_last.experiment_id", "_last.image_decision",
-                     F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                     (F.col("_total") / F.col("event_count")).alias("average_probability"),
-                     "event_count")
-    writer = (out.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", sink))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 def _merge_into(table: str, spark_key_cols: list[str]):
     """foreachBatch writer that upserts a batch into a table partitioned by window day."""
     def merge(batch: DataFrame, batch_id: int) -> None:
