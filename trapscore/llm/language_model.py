@@ -1,10 +1,11 @@
 """Language-model scores from a backoff automaton over the corpus's own word pairs.
 
 Smoothed n-grams are the states and arcs of an automaton. A state is the last
-word read, if it is common enough to tell something about the next one. Each word
-pair seen in training is an arc out of its first word's state; every other word is
+word read, however rare it is in training; behind a word that training never saw
+the automaton is in the empty state, where every word has an arc. Each word pair
+seen in training is an arc out of its first word's state; every other word is
 reached over the state's failure arc, which costs the backoff weight and leads to
-the empty state, where every word has an arc.
+the empty state.
 One pass over a text from left to right carries the state and adds up the arcs'
 log-probabilities.
 
@@ -21,15 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trapscore.llm.texts import Words, mix, remainder, runs, stage, sums, text_slices
+from trapscore.llm.texts import Words, mix, remainder, runs, sums, text_slices
 from trapscore.sources.tables import read_table
 
 #: Average number of documents in a block.
 BLOCK_ROWS = 4096
 #: Weight of a state's failure arc: the share of the empty state in its distribution.
 BACKOFF = 0.6
-#: A word is a state if it makes up this share of all tokens, so there are at most 20,000 states.
-STATE_SHARE = 5e-5
 #: Word pairs seen less often in training have no arc.
 MIN_PAIRS = 2
 ADDED = 0.1
@@ -72,46 +71,37 @@ def _counted(keys: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[first], np.add.reduceat(counted[order].astype(np.int64), first) if len(first) else first
 
 
-def _member(keys: np.ndarray, of: np.ndarray) -> np.ndarray:
-    """Which keys are in a sorted array."""
-    if not len(of):
-        return np.zeros(len(keys), bool)
-    return of[np.minimum(np.searchsorted(of, keys), len(of) - 1)] == keys
-
-
-def block_counts(texts: list[bytes], train: np.ndarray, states: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Distinct words of a block, and distinct pairs out of states, with their counts in training texts."""
+def block_counts(texts: list[bytes], train: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Distinct words and distinct pairs of a block, with their counts in training texts."""
     parts: tuple[list, list] = ([], [])
     for at, to in runs(texts):
         tokens = Tokens(texts[at:to])
         counted = np.repeat(train[at:to], np.diff(tokens.offsets))
-        out = _member(tokens.states, states)
         parts[0].append(_counted(tokens.keys, counted))
-        parts[1].append(_counted(tokens.pairs[out], counted[out]))
+        parts[1].append(_counted(tokens.pairs, counted))
     return [_counted(np.concatenate([k for k, _ in part]), np.concatenate([n for _, n in part])) for part in parts]
 
 
-def word_totals(docs: DataFrame) -> tuple[int, int, np.ndarray]:
-    """Number of tokens and of distinct tokens in the training documents, and the sorted states."""
+def word_totals(docs: DataFrame) -> tuple[int, int]:
+    """Number of tokens and of distinct tokens in the training documents."""
     def run(batches):
         for _, texts in text_slices(batches, size=_SLICE_BYTES):
             keys = Tokens(texts).keys
             keys, n = _counted(keys, np.ones(len(keys), bool))
             yield pa.RecordBatch.from_pydict({"ngram": keys.view(np.int64), "n": n})
 
-    totals = stage(docs.filter("train").select("text").mapInArrow(run, "ngram long, n long")
-                       .groupBy("ngram").agg(F.sum("n").alias("n")), "words")
+    totals = (docs.filter("train").select("text").mapInArrow(run, "ngram long, n long")
+                  .groupBy("ngram").agg(F.sum("n").alias("n")))
     n_tokens, n_words = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = totals.filter(F.col("n") >= STATE_SHARE * n_tokens).select("ngram").toPandas()["ngram"]
-    return n_tokens, n_words, np.sort(common.to_numpy(np.int64).view(np.uint64))
+    return n_tokens, n_words
 
 
-def block_automata(docs: DataFrame, states: np.ndarray) -> DataFrame:
+def block_automata(docs: DataFrame) -> DataFrame:
     """``block``, ``ngram`` and ``total``: training counts of words and pairs that a block shares with others."""
     def run(batches):
         for rows, texts in _blocks(batches):
             train = rows.column("train").to_numpy(zero_copy_only=False)
-            for (keys, n), least in zip(block_counts(texts, train, states), (1, MIN_PAIRS)):
+            for (keys, n), least in zip(block_counts(texts, train), (1, MIN_PAIRS)):
                 yield pa.RecordBatch.from_pydict({
                     "ngram": keys.view(np.int64), "block": np.full(len(keys), rows.column("block")[0].as_py()),
                     "n": n.astype(np.int32), "least": np.full(len(keys), least, np.int8)})
@@ -130,8 +120,8 @@ class Automaton:
     """
 
     def __init__(self, texts: list[bytes], train: np.ndarray, shared: np.ndarray, totals: np.ndarray,
-                 states: np.ndarray, mass: float):
-        (words, n_words), (pairs, n_pairs) = block_counts(texts, train, states)
+                 mass: float):
+        (words, n_words), (pairs, n_pairs) = block_counts(texts, train)
         n_pairs[n_pairs < MIN_PAIRS] = 0
         # Stable order puts a shared total behind the block's own count, and the last one holds.
         ngrams = np.concatenate((words, pairs, shared))
@@ -139,7 +129,7 @@ class Automaton:
         ngrams, totals = ngrams[order], np.concatenate((n_words, n_pairs, totals))[order]
         last = np.concatenate((ngrams[1:] != ngrams[:-1], [True]))[:len(ngrams)]
         self.ngrams, self.totals = ngrams[last], totals[last]
-        self.states, self.mass = states, mass
+        self.mass = mass
 
     def count(self, keys: np.ndarray) -> np.ndarray:
         if not len(self.ngrams):
@@ -155,8 +145,9 @@ class Automaton:
         """
         seen = self.count(tokens.keys)
         empty = (seen + ADDED) / self.mass
-        arc = self.count(tokens.pairs) / np.maximum(self.count(tokens.states), 1)
-        smoothed = np.where(_member(tokens.states, self.states), (1 - BACKOFF) * arc + BACKOFF * empty, empty)
+        known = self.count(tokens.states)
+        arc = self.count(tokens.pairs) / np.maximum(known, 1)
+        smoothed = np.where(known > 0, (1 - BACKOFF) * arc + BACKOFF * empty, empty)
         return seen, np.log10(empty), np.log10(smoothed)
 
 
@@ -172,13 +163,13 @@ def score(docs: DataFrame, train) -> DataFrame:
     # Counting and scoring read the same shuffled texts, so these move once.
     placed = (flagged.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, blocks))))
                      .repartition("block").sortWithinPartitions("block"))
-    n_tokens, n_words, states = word_totals(flagged)
+    n_tokens, n_words = word_totals(flagged)
     mass = n_tokens + ADDED * (n_words + 1)
 
     def run(rows: pa.Table, arcs: pa.Table) -> pa.Table:
         texts = [t or b"" for t in rows["text"].cast(pa.binary()).to_pylist()]
         automaton = Automaton(texts, rows["train"].to_numpy(), arcs["ngram"].to_numpy().view(np.uint64),
-                              arcs["total"].to_numpy(), states, mass)
+                              arcs["total"].to_numpy(), mass)
         found: list[list[np.ndarray]] = [[np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)], [np.empty(0)]]
         for at, to in runs(texts):
             tokens = Tokens(texts[at:to])
@@ -189,7 +180,7 @@ def score(docs: DataFrame, train) -> DataFrame:
         columns = zip(("n_tokens", "n_known", "base_score", "score"), map(np.concatenate, found))
         return pa.table({"doc_id": rows["doc_id"], "train": rows["train"], **dict(columns)})
 
-    return (placed.groupBy("block").cogroup(block_automata(placed, states).groupBy("block"))
+    return (placed.groupBy("block").cogroup(block_automata(placed).groupBy("block"))
                   .applyInArrow(run, f"doc_id {kind}, train boolean, n_tokens long, n_known long, "
                                      "base_score double, score double")
                   .withColumn("train_tokens", F.lit(n_tokens).cast("long")))
