@@ -3,8 +3,10 @@
 Three patterns find assignments to credential names, cloud access keys and long
 hexadecimal strings. Secrets without a telling form are found by token
 efficiency: a byte-level vocabulary packs words and identifiers into few tokens,
-but a random string needs a token for every character or two. Digests and
-identifiers of well-known shape are random too, and are left out of that test.
+but a random string needs a token for every character or two. A name or path in
+front of it or behind it does not hide it, because every stretch of such a run is
+looked at. Digests and identifiers of well-known shape are random too, and are
+left out of that test.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +38,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM},}}")
 # Digests (MD5, SHA-1, SHA-2), UUIDs, and strings of digits and separators alone.
-_KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-                    r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})|[0-9+/_=-]+")
+_DIGEST = (r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
+           r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})")
+_KNOWN = re.compile(_DIGEST + r"|[0-9+/_=-]+")
+_KNOWN_PART = re.compile(rf"(?<![A-Za-z0-9]){_DIGEST}(?![A-Za-z0-9])")
+_SEPARATORS = "+/_=-"
+#: Tokens of so many characters are words, which do not belong to the random string beside them.
+_WORD_CHARS = 4
 
 
 def patterns(text: str) -> Iterator[tuple[str, int, int]]:
@@ -52,14 +60,57 @@ def patterns(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", m.start(), m.end()
 
 
+def _random_stretches(run: str, encoding) -> Iterator[tuple[int, int]]:
+    """Spans inside a run that need many tokens, from separator to separator.
+
+    Tokens of separators alone do not count, or paths of short names would look random.
+    """
+    parts = [encoding.decode_single_token_bytes(t).decode() for t in encoding.encode_ordinary(run)]
+    ends = list(accumulate(map(len, parts), initial=0))
+    names = [len(part.strip(_SEPARATORS)) for part in parts]
+    chars, tokens = list(accumulate(names, initial=0)), list(accumulate(map(bool, names), initial=0))
+    stretches: list[list[int]] = []
+    to = 0
+    for at in range(len(parts)):
+        while to < len(parts) and ends[to] - ends[at] < MIN_RANDOM:
+            to += 1
+        if ends[to] - ends[at] < MIN_RANDOM:
+            break
+        if (chars[to] - chars[at] < CHARS_PER_TOKEN * (tokens[to] - tokens[at])
+                and not _KNOWN.fullmatch(run, ends[at], ends[to])):
+            if stretches and at <= stretches[-1][1]:
+                stretches[-1][1] = to
+            else:
+                stretches.append([at, to])
+    for at, to in stretches:
+        while not 0 < names[at] < _WORD_CHARS:
+            at += 1
+        while not 0 < names[to - 1] < _WORD_CHARS:
+            to -= 1
+        start, end = ends[at], ends[to]
+        while start and run[start - 1] not in _SEPARATORS:
+            start -= 1
+        while end < len(run) and run[end] not in _SEPARATORS:
+            end += 1
+        yield start, end
+
+
 def random_strings(text: str, encoding, found: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
     """Spans of strings that need many tokens, unless they are known identifiers or touch ``found``."""
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
-        if _KNOWN.fullmatch(m[0]) or any(start < e and s < end for _, s, e in found):
+        if _KNOWN.fullmatch(m[0]):
             continue
-        if end - start < CHARS_PER_TOKEN * len(encoding.encode_ordinary(m[0])):
+        touched = [(s, e) for _, s, e in found if start < e and s < end]
+        if not touched and end - start < CHARS_PER_TOKEN * len(encoding.encode_ordinary(m[0])):
             yield "random", start, end
+            continue
+        at = start
+        for s, e in sorted([*touched, *(k.span() for k in _KNOWN_PART.finditer(text, start, end)), (end, end)]):
+            if s - at >= MIN_RANDOM:
+                for a, b in _random_stretches(text[at:s], encoding):
+                    yield "random", at + a, at + b
+            at = max(at, e)
 
 
 def _in_order(spans: list[tuple[str, int, int]]) -> str:
