@@ -36,3 +36,15 @@ def test_replies_follow_what_they_quote(spark):
         "a": ("a", 0, None, "Shall we meet?\nAt noon."), "b": ("a", 1, "a", "Yes."), "c": ("a", 2, "b", "Good."),
         "d": ("d", 0, None, "Hm."), "e": ("e", 0, None, None), "f": ("a", 1, "a", "Only the deeper quote is known.")}
     assert conversations(messages.limit(0)).count() == 0
+
+
+def test_deeper_quotes_tell_equal_messages_apart(spark):
+    messages = spark.createDataFrame([
+        ("a1", 1, "Is the camera on?"), ("a2", 2, "> Is the camera on?\nYes.\nSince noon."),
+        ("b1", 3, "Did the owl come back?"), ("b2", 4, "> Did the owl come back?\nYes.\nSince noon."),
+        ("b3", 5, "> > Did the owl come back?\r\n> Yes.\r\n> Since noon.\r\nGood."),
+        ("b4", 6, "> > Did the owl come back?\n> Yes.\nReally?\n> Since noon.\nThat is late."),
+        ("b5", 7, "> > > Did the owl come back?\n> > Yes.\n> > Since noon.\n> Good.\nIndeed."),
+    ], "message_id string, sent int, text string")
+    found = {r.message_id: r.parent_id for r in conversations(messages).collect()}
+    assert found == {"a1": None, "a2": "a1", "b1": None, "b2": "b1", "b3": "b2", "b4": "b2", "b5": "b3"}
