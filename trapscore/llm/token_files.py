@@ -41,6 +41,10 @@ _cache: dict[str, dict[bytes, bytes]] = {}
 #: A special token of the vocabulary; between words it keeps their ids apart.
 _BREAK = "<|endoftext|>"
 
+#: Texts with these bytes keep their case. Special tokens are written with "<|". The others begin combining marks
+#: (U+0300 to U+037F): some of these join a small letter but not its capital, and the vocabulary joins before it lowers.
+_CASED = (b"<|", b"\xcc", b"\xcd")
+
 
 def _encode_words(words: list[bytes], tokenizer) -> list[bytes]:
     """Serialized ids of each word; sixteen words share a call."""
@@ -56,13 +60,12 @@ def _encode_words(words: list[bytes], tokenizer) -> list[bytes]:
 def encode(texts: list[bytes], path: str) -> list[bytes]:
     """Serialized ids of each text, closed by the end id.
 
-    The vocabulary ignores case and never joins characters across white space, or a
+    The vocabulary ignores case, but for ``_CASED`` texts, and never joins characters across white space, or a
     letter with the comma or full stop behind it. So every distinct word is encoded
     once. A process keeps the words that it met first.
     """
     tokenizer, known = word_tokenizer(path), _cache.setdefault(path, {})
-    # Special tokens are written with "<|"; those alone depend on case.
-    words = [(text if b"<|" in text else text.lower()).split() for text in texts]
+    words = [(text if any(map(text.__contains__, _CASED)) else text.lower()).split() for text in texts]
     new = {w for ws in words for w in ws if w not in known}
     closed = {w for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalpha()}
     stems = ((new - closed) | {w[:-1] for w in closed} | {b",", b"."}) - known.keys()
