@@ -21,6 +21,8 @@ from trapscore.sources.tables import read_table
 FEATURE_BITS = 20
 MAX_ROWS = 10_000
 FOLDS = 5
+#: Log-odds of a text before any evidence: just below even, so that a model without weights calls nothing toxic.
+PRIOR = -1e-6
 
 #: Everything in ASCII but letters separates words here, so "word," counts as "word".
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -75,7 +77,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> tuple[n
     """Fit on at most ``max_rows`` labelled documents, taken in the order of a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic``; a document labelled twice counts as
-    toxic if either label says so. Without labels every weight is zero.
+    toxic if either label says so. Without labels every weight is zero, and every score just below 0.5.
     """
     sample = (labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL")
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -106,7 +108,7 @@ def scores(texts: list[bytes], model: np.ndarray) -> np.ndarray:
     pairs = np.unique((text[used] << FEATURE_BITS) | index[used])
     bounds = np.searchsorted(pairs >> FEATURE_BITS, np.arange(len(texts) + 1))
     total = sums(model[pairs & ((1 << FEATURE_BITS) - 1)], bounds)
-    return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
+    return 1 / (1 + np.exp(-np.clip(total + PRIOR, -35, 35)))
 
 
 def _dense(model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
