@@ -73,18 +73,18 @@ def bitmap(shingles: np.ndarray) -> bytes:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Per document: number of shingles, a 128-bit digest of their set, and the band keys."""
+    """Per document: a hash of its text, number of shingles, a 128-bit digest of their set, and the band keys."""
     def run(batches):
         for rows, texts in text_slices(batches):
             sets = shingle_sets(texts)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": rows.column("doc_id"), "n_shingles": [len(s) for s in sets],
+                "doc_id": rows.column("doc_id"), "text_hash": rows.column("text_hash"), "n_shingles": [len(s) for s in sets],
                 "low": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
                 "high": np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
                 "bands": pa.array([band_keys(s) if len(s) else [] for s in sets], pa.list_(pa.int64()))})
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, low long, high long, bands array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        run, "doc_id long, text_hash long, n_shingles long, low long, high long, bands array<long>")
 
 
 def stored_sets(docs: DataFrame) -> DataFrame:
@@ -189,6 +189,11 @@ def similar_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     repeat a ``doc_id`` each get a row. Documents without an id are left as they
     are, with a null component.
     """
+    return _grouped(docs, threshold).drop("text_hash")
+
+
+def _grouped(docs: DataFrame, threshold: int) -> DataFrame:
+    """The similar documents, with the hash of each row's text."""
     found = stage(signatures(docs), "signatures")
     classes = stage(found.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("low", "high")
                          .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
@@ -223,7 +228,7 @@ def similar_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     return (found.join(classes.select("low", "high", F.col("doc_id").alias("first")), ["low", "high"], "left")
                  .withColumn("first", F.when(F.col("n_shingles") > 0, F.col("first")))
                  .join(roots.withColumnRenamed("node", "first"), "first", "left")
-                 .select("doc_id", "n_shingles", F.coalesce(group, "doc_id").alias("component_id")))
+                 .select("doc_id", "text_hash", "n_shingles", F.coalesce(group, "doc_id").alias("component_id")))
 
 
 def _closed(near: DataFrame, further: DataFrame) -> DataFrame:
@@ -240,9 +245,21 @@ def _closed(near: DataFrame, further: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """The documents without near duplicates: of each group, the one with the smallest id stays."""
-    others = similar_documents(docs, threshold).filter("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The documents without near duplicates: of each group, the one with the smallest id stays.
+
+    Rows are told apart by id and text: equal ones count once, and an id with two texts
+    can lose one of them. Documents without an id all stay.
+    """
+    key = ["doc_id", "text_hash"]
+    rows = stage(_grouped(docs, threshold).filter("doc_id IS NOT NULL").groupBy(*key)
+                 .agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
+                 .filter("component_id != doc_id OR rows > 1"), "copies")
+    # Only rows that repeat are grouped with their texts; all others pass as they are.
+    hashed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    single = hashed.join(rows, key, "left_anti").select("row")
+    repeated = (hashed.join(rows.filter("component_id = doc_id"), key, "left_semi")
+                      .groupBy(*key).agg(F.min("row").alias("row")).select("row"))
+    return single.union(repeated).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
