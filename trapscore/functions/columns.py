@@ -45,6 +45,29 @@ def prob_or_zero(c: str | Column = "probability") -> Column:
     return F.coalesce(col(c), F.lit(0.0))
 
 
+# Values up to this size are summed exactly.
+_EXACT_LIMIT = 4.0
+_UNIT = 2.0**30
+
+
+def exact_sums(value: Column) -> dict[str, Column]:
+    """Sums from which ``exact_total`` makes the total of ``value``, the same for any order of the rows.
+
+    A value is cut into two whole numbers, of 2**-30 and 2**-60, whose sums have no rounding.
+    NaN and values beyond the usual range of scores are added as they are.
+    """
+    fits = F.abs(value) <= _EXACT_LIMIT  # false for NaN, which Spark orders above all numbers
+    high = F.floor(value * _UNIT)
+    return {"sum_high": F.sum(F.when(fits, high).otherwise(F.lit(0))),
+            "sum_low": F.sum(F.when(fits, F.floor((value * _UNIT - high) * _UNIT)).otherwise(F.lit(0))),
+            "sum_rest": F.sum(F.when(fits, F.lit(0.0)).otherwise(value))}
+
+
+def exact_total() -> Column:
+    """The total of the three sums of ``exact_sums``, which can be added up further before."""
+    return (F.col("sum_high") + F.col("sum_low") / _UNIT) / _UNIT + F.col("sum_rest")
+
+
 def is_nan(c: str | Column) -> Column:
     return F.isnan(col(c)) & col(c).isNotNull()
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trapscore.functions.columns import group_key, hour_of, prob_or_zero
+from trapscore.functions.columns import exact_sums, exact_total, group_key, hour_of, prob_or_zero
 from trapscore.functions.windows import (
     check_window_minutes, hopping_window_starts, window_end, window_start,
 )
@@ -51,14 +51,16 @@ def window_aggregate(events: DataFrame, window_minutes: int = 1,
                      extra_keys: list[str] | None = None) -> DataFrame:
     """Count, total and mean probability and last attributes per key and window.
 
+    The total does not depend on the order of the rows, not even in its last bit.
     ``events`` must already hold one row per record.
     """
     keys = ["group_key"] + list(extra_keys or []) + ["window_start"]
     return (keyed_windows(events, window_minutes)
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("event_count"),
-                 F.sum(prob_or_zero()).alias("total_probability"),
+                 *[total.alias(name) for name, total in exact_sums(prob_or_zero()).items()],
                  F.max_by(last_attribute_values(), arrival_order()).alias("_last"))
+            .withColumn("total_probability", exact_total())
             .withColumn("window_end", window_end("window_start", window_minutes))
             .withColumn("average_probability", F.col("total_probability") / F.col("event_count")))
 

@@ -1,48 +1,40 @@
 """Streaming window summaries.
 
-Pipeline: records -> decode (invalid records left out) -> per-partition order
-and clock (exact late rule) -> windowed aggregate in update mode -> sink.
-
-The aggregate is Spark's own stateful aggregation: per group key and window
-it keeps the count, the sum and the last attributes by arrival order, emits
-the rows that changed in each trigger, and drops the state of windows older
-than the event-time watermark. The late rule itself is exact and per
-partition; the watermark only expires state, so its delay (``retention``)
-must exceed how far one partition can lag behind the others. Without a delay, the
-default, windows are kept for good.
-
-Sinks are written per micro-batch into a folder named by the batch id and
-overwritten on retry, so a replayed batch leaves the output unchanged.
+Each trigger decodes its records, applies the late rule per topic partition, adds the
+accepted records to the open windows (``trapscore.streaming.windows``) and hands the windows that
+changed to a sink. A restart goes on with the open windows and clocks of the checkpoint.
+
+``partitions``, the number of topic partitions, lets windows leave the state once all
+partitions have passed their end. Results are the same without it, but then all
+windows are kept.
+
+Sinks are written per trigger into a folder named by the batch id and overwritten on
+retry, or merged into a keyed table in atomic versions, so a repeated batch leaves the
+output unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapscore.functions.columns import group_key, prob_or_zero
+from trapscore.functions.columns import exact_sums, exact_total, group_key, prob_or_zero
 from trapscore.functions.windows import check_window_minutes, window_start
 from trapscore.operators import decode
 from trapscore.operators.lateness import late_flag
 from trapscore.operators.summaries import BUILD_SUMMARIES_SQL as _BUILD_SUMMARIES_SQL
-from trapscore.operators.summaries import LATE_RECORDS_SQL
+from trapscore.operators.summaries import LATE_RECORDS_SQL, arrival_order, last_attribute_values
 from trapscore.operators.summary_export import encode_summaries
-from trapscore.schemas import SUMMARY_COLUMNS
-from trapscore.session import path_exists
+from trapscore.schemas import SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from trapscore.sinks import triggered, write_messages
-from trapscore.streaming.partition_order import order_partitions
-
-SUMMARY_STREAM_INPUT = ["source_topic", "source_partition", "source_offset", "record_ts",
-                        "device_id", "model_id", "image_decision", "experiment_id", "probability"]
+from trapscore.streaming.windows import WINDOW_INPUT, ClockJob, WindowJob
+from trapscore.versioned import VersionedTable
 
 _SUMMARY_MESSAGE = ("device_id string, experiment_id string, image_decision string, window_start timestamp, "
                     "window_end timestamp, average_probability double, event_count long")
 
-# By default no window expires, so no accepted record is ever lost however far one
-# partition lags behind the others.
-DEFAULT_RETENTION = None
-
 
 def decoded_stream(records: DataFrame, decode_partitions: int | None = None) -> DataFrame:
     """Valid events of a raw record stream (copies still present).
@@ -56,81 +48,61 @@ def decoded_stream(records: DataFrame, decode_partitions: int | None = None) ->
     return decode.decode_events(decode.record_view(records))
 
 
-def accepted_and_late(events: DataFrame, window_minutes: int = 1) -> DataFrame:
-    """Events in partition order with ``clock_ts`` and ``is_late`` (exact late rule)."""
+def watermark_summaries(events: DataFrame, window_minutes: int = 1) -> DataFrame:
+    """Running summaries under a zero-delay global event-time watermark instead of the late rule."""
     check_window_minutes(window_minutes)
-    ordered = order_partitions(events.select(*SUMMARY_STREAM_INPUT))
-    return ordered.withColumn("is_late", late_flag(window_minutes))
+    keyed = (events.select(*WINDOW_INPUT).withWatermark("record_ts", "0 seconds").withColumn("group_key", group_key()))
+    agg = (keyed.groupBy("group_key", F.window("record_ts", f"{window_minutes} minutes").alias("_w"))
+                .agg(F.count(F.lit(1)).alias("event_count"), *[s.alias(n) for n, s in exact_sums(prob_or_zero()).items()],
+                     F.max_by(last_attribute_values(), arrival_order()).alias("_last")))
+    return agg.select("group_key", "_last.*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                      (exact_total() / F.col("event_count")).alias("average_probability"), "event_count").select(*SUMMARY_COLUMNS)
 
 
-def summary_updates(events: DataFrame, window_minutes: int = 1, late: str = "drop",
-                    retention: str | None = DEFAULT_RETENTION) -> DataFrame:
-    """Running summaries per group key and window of an event stream.
+def _start(events: DataFrame, checkpoint: str, window_minutes: int, partitions: int | None, available_now: bool,
+           processing_time: str | None, emit: Callable[[DataFrame, int], None]):
+    """Run the window job on a stream of decoded events; ``emit`` gets the changed summaries of each trigger."""
+    job = WindowJob(events.sparkSession, f"{checkpoint}/windows", window_minutes, partitions)
 
-    ``late="drop"`` applies the exact per-partition late rule;
-    ``late="watermark"`` uses a zero-delay global event-time watermark instead.
-    ``retention=None`` keeps every window's state: the result is then exact for
-    any interleaving of partitions, at the cost of state that grows with time.
-    """
-    check_window_minutes(window_minutes)
-    if late == "drop":
-        kept = accepted_and_late(events, window_minutes).filter(~F.col("is_late"))
-        if retention is not None:
-            kept = kept.withWatermark("record_ts", retention)
-    elif late == "watermark":
-        kept = events.select(*SUMMARY_STREAM_INPUT).withWatermark("record_ts", "0 seconds")
-    else:
-        raise ValueError(f"late must be 'drop' or 'watermark', got {late!r}")
-    keyed = kept.withColumn("group_key", group_key())
-    agg = (keyed.groupBy("group_key", F.window("record_ts", f"{window_minutes} minutes").alias("_w"))
-                .agg(F.count(F.lit(1)).alias("event_count"),
-                     F.sum(prob_or_zero()).alias("_total"),
-                     F.max_by(F.struct("experiment_id", "device_id", "image_decision"),
-                              F.struct("source_offset", "source_partition")).alias("_last")))
-    return agg.select("group_key", "_last.device_id", "_last.experiment_id", "_last.image_decision",
-                      F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                      (F.col("_total") / F.col("event_count")).alias("average_probability"),
-                      "event_count")
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        emit(job.changed(job.add(batch, batch_id), batch_id), batch_id)
+
+    writer = events.select(*WINDOW_INPUT).writeStream.option("checkpointLocation", checkpoint).foreachBatch(advance)
+    return triggered(writer, available_now, processing_time).start()
 
 
-def _write_updates(folder: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Two writes read the same updates: keep them so the batch is computed once.
-        updates = batch.select(*SUMMARY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            updates.write.mode("overwrite").parquet(f"{folder}/updates/batch_id={batch_id}")
-            encode_summaries(updates).write.mode("overwrite").json(f"{folder}/messages/batch_id={batch_id}")
-        finally:
-            updates.unpersist()
+def _write_updates(folder: str) -> Callable[[DataFrame, int], None]:
+    def write(updates: DataFrame, batch_id: int) -> None:
+        updates.write.mode("overwrite").parquet(f"{folder}/updates/batch_id={batch_id}")
+        encode_summaries(updates).write.mode("overwrite").json(f"{folder}/messages/batch_id={batch_id}")
     return write
 
 
 def start_summary_stream(records: DataFrame, sink: str, checkpoint: str, window_minutes: int = 1,
-                         late: str = "drop", retention: str | None = DEFAULT_RETENTION,
+                         late: str = "drop", partitions: int | None = None,
                          available_now: bool = True, processing_time: str | None = None,
                          decoded: bool = False, decode_partitions: int | None = None):
     """Start the streaming summary job over a raw record stream.
 
     Each trigger writes the changed summaries as typed rows and as keyed JSON
-    messages under ``sink``; the checkpoint keeps window state and partition
-    clocks so that a restart continues open windows. ``decoded=True`` takes an
-    event stream instead of raw records.
+    messages under ``sink``. ``decoded=True`` takes an event stream instead of raw
+    records. ``late="watermark"`` uses Spark's global watermark instead of the late rule.
     """
     events = records if decoded else decoded_stream(records, decode_partitions)
-    updates = summary_updates(events, window_minutes, late, retention)
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_updates(sink)))
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if late == "drop":
+        return _start(events, checkpoint, window_minutes, partitions, available_now, processing_time, _write_updates(sink))
+    if late != "watermark":
+        raise ValueError(f"late must be 'drop' or 'watermark', got {late!r}")
+    write = _write_updates(sink)
+    # Both writes read the same updates: keep them so the batch is computed once.
+    writer = (watermark_summaries(events, window_minutes).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(lambda batch, batch_id: write(batch.persist(), batch_id)))
+    return triggered(writer, available_now, processing_time).start()
 
 
 def start_publishing_summaries(records: DataFrame, checkpoint: str, sink: str | None = None,
                                kafka_brokers: str | None = None, topic: str | None = None,
-                               window_minutes: int = 1, available_now: bool = True,
+                               window_minutes: int = 1, partitions: int | None = None, available_now: bool = True,
                                processing_time: str | None = None, decode_partitions: int | None = None):
     """Publish every changed window summary as a keyed JSON message.
 
@@ -138,14 +110,12 @@ def start_publishing_summaries(records: DataFrame, checkpoint: str, sink: str |
     trigger sends one message per changed key and window, so consumers that keep the
     latest one always hold the current summary.
     """
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(updates: DataFrame, batch_id: int) -> None:
         target = f"{sink}/batch_id={batch_id}" if sink else None
-        write_messages(encode_summaries(batch.select(*SUMMARY_COLUMNS)), target, kafka_brokers, topic)
+        write_messages(encode_summaries(updates), target, kafka_brokers, topic)
 
-    updates = summary_updates(decoded_stream(records, decode_partitions), window_minutes)
-    writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(publish))
-    return triggered(writer, available_now, processing_time).start()
+    return _start(decoded_stream(records, decode_partitions), checkpoint, window_minutes, partitions, available_now,
+                  processing_time, publish)
 
 
 def published_summaries(spark: SparkSession, sink: str) -> DataFrame:
@@ -169,67 +139,45 @@ def latest_summaries(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_late_side_output(events: DataFrame, sink: str, checkpoint: str, window_minutes: int = 1,
-                           available_now: bool = True):
+                           available_now: bool = True, processing_time: str | None = None):
     """Append the records the late rule drops to a side table instead of losing them.
 
     Runs beside the summary job on the same event stream; both apply the same
     deterministic per-partition rule, so late rows plus summarised rows add up
-    to all records.
+    to all records. Each trigger writes one folder, overwritten on retry.
     """
-    flagged = accepted_and_late(events, window_minutes)
-    late_rows = flagged.filter("is_late").select(
-        "source_topic", "source_partition", "source_offset", "record_ts",
-        window_start("record_ts", window_minutes).alias("window_start"), "clock_ts",
-        group_key().alias("group_key"))
-    writer = (late_rows.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", sink))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def _merge_into(table: str, spark_key_cols: list[str]):
-    """foreachBatch writer that upserts a batch into a table partitioned by window day."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.select(*SUMMARY_COLUMNS).withColumn("window_day", F.to_date("window_start"))
-        # Only a table that does not exist yet counts as empty; a failed read stops the job.
-        stored = spark.read.parquet(table) if path_exists(spark, table) else None
-        current = None
-        if stored is not None:
-            # Only the window days present in the batch are read and rewritten.
-            current = stored.join(updates.select("window_day").distinct(), "window_day", "left_semi")
-        if current is not None:
-            keep = current.join(updates.select(*spark_key_cols), spark_key_cols, "left_anti")
-            merged = keep.select(*SUMMARY_COLUMNS, "window_day").unionByName(updates)
-        else:
-            merged = updates
-        merged = merged.checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("window_day").parquet(table))
-    return merge
+    check_window_minutes(window_minutes)
+    clocks = ClockJob(events.sparkSession, f"{checkpoint}/clocks")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with clocks.fresh(batch, batch_id) as fresh:
+            late = fresh.filter(late_flag(window_minutes)).select(
+                "source_topic", "source_partition", "source_offset", "record_ts",
+                window_start("record_ts", window_minutes).alias("window_start"), "clock_ts", group_key().alias("group_key"))
+            late.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    writer = events.select(*WINDOW_INPUT).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return triggered(writer, available_now, processing_time).start()
 
 
 def start_upsert_summaries(records: DataFrame, table: str, checkpoint: str, window_minutes: int = 1,
-                           retention: str | None = DEFAULT_RETENTION, available_now: bool = True,
-                           decode_partitions: int | None = None):
+                           partitions: int | None = None, available_now: bool = True,
+                           processing_time: str | None = None, decode_partitions: int | None = None):
     """Merge each trigger's summary updates into a keyed table (update or insert).
 
-    Updates carry full values, so replaying a batch after a failure rewrites the
-    same rows and leaves the table unchanged. Only the window days a batch
-    touches are rewritten.
+    The table changes in atomic versions: a job that is killed at any point and run again
+    leaves the same rows. Only the window days a trigger touches are rewritten.
     """
-    updates = summary_updates(decoded_stream(records, decode_partitions), window_minutes, "drop", retention)
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_merge_into(table, ["group_key", "window_start"])))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    def merge(updates: DataFrame, batch_id: int) -> None:
+        upserted(updates.sparkSession, table).upsert(updates, ["group_key", "window_start"], checkpoint, batch_id)
+
+    return _start(decoded_stream(records, decode_partitions), checkpoint, window_minutes, partitions, available_now,
+                  processing_time, merge)
 
 
-def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*SUMMARY_COLUMNS)
+def upserted(spark: SparkSession, table: str) -> VersionedTable:
+    """The keyed summary table; ``rows()`` reads its newest version."""
+    return VersionedTable(spark, table, SUMMARY_SCHEMA)
 
 
 # DuckDB statements of what the streaming jobs hold after the whole input (tables as views).
