@@ -166,35 +166,88 @@ def test_running_totals_survive_restart(spark, tmp_path):
 
 def test_upsert_replay_leaves_table_unchanged(spark, tmp_path):
     from trapscore.schemas import SUMMARY_SCHEMA
-    from trapscore.streaming.summaries import _merge_into, read_upserted
-    table = str(tmp_path / "table")
-    merge = _merge_into(table, ["group_key", "window_start"])
+    from trapscore.streaming.summaries import upserted
+    path, keys = str(tmp_path / "table"), ["group_key", "window_start"]
     w0, w1 = T0, T0 + dt.timedelta(minutes=1)
     first = spark.createDataFrame([("k1", "d", "e1", "Save", w0, w1, 0.5, 2),
                                    ("k2", "d", "e1", "Save", w0, w1, 0.25, 1)], SUMMARY_SCHEMA)
     second = spark.createDataFrame([("k1", "d", "e2", "Save", w0, w1, 0.75, 3)], SUMMARY_SCHEMA)
-    merge(first, 0)
-    merge(second, 1)
-    once = sorted(map(tuple, read_upserted(spark, table).collect()))
-    merge(second, 1)
-    assert sorted(map(tuple, read_upserted(spark, table).collect())) == once
+    upserted(spark, path).upsert(first, keys, "job", 0)
+    upserted(spark, path).upsert(second, keys, "job", 1)
+    once = sorted(map(tuple, upserted(spark, path).rows().collect()))
+    upserted(spark, path).upsert(second, keys, "job", 1)
+    assert sorted(map(tuple, upserted(spark, path).rows().collect())) == once
     assert len(once) == 2 and [r for r in once if r[0] == "k1"][0][-1] == 3
 
 
-def test_unbounded_retention_is_exact_when_a_partition_lags(spark, tmp_path):
-    # Partition 1 is replayed two days behind partition 0; with state kept for
-    # every window the summaries still equal the batch ones.
+@pytest.mark.parametrize("killed_at", ["before the rows", "before the version", "after the version"])
+def test_killed_upsert_run_again_gives_the_same_table(spark, tmp_path, monkeypatch, killed_at):
+    from trapscore.schemas import SUMMARY_SCHEMA
+    from trapscore.versioned import VersionedTable
+    keys = ["group_key", "window_start"]
+    w0, w1 = T0, T0 + dt.timedelta(minutes=1)
+    first = spark.createDataFrame([("k1", "d", "e1", "Save", w0, w1, 0.5, 2),
+                                   ("k2", "d", "e1", "Save", w0, w1, 0.25, 1)], SUMMARY_SCHEMA)
+    second = spark.createDataFrame([("k1", "d", "e2", "Save", w0, w1, 0.75, 3)], SUMMARY_SCHEMA)
+    table = VersionedTable(spark, str(tmp_path / "table"), SUMMARY_SCHEMA)
+    table.upsert(first, keys, "job", 0)
+    before = sorted(map(tuple, table.rows().collect()))
+
+    def killed(*_):
+        raise KeyboardInterrupt
+    step = {"before the rows": "replace", "before the version": "_publish", "after the version": "_tidy"}[killed_at]
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, step, killed)
+        with pytest.raises(KeyboardInterrupt):
+            VersionedTable(spark, table.path, SUMMARY_SCHEMA).upsert(second, keys, "job", 1)
+    if killed_at != "after the version":
+        assert sorted(map(tuple, table.rows().collect())) == before
+    table.upsert(second, keys, "job", 1)
+    assert {r["group_key"]: r["event_count"] for r in table.rows().collect()} == {"k1": 3, "k2": 1}
+
+
+def _lagging_records(spark, folder):
+    """Partition 1 is replayed two days behind partition 0, and both end far later."""
     def at(p, o, seconds, prob):
         return (p, o, seconds, _payload("d1", "m1", "Save", "e1", prob))
-    lagging = [at(1, 1, 30, 0.5), at(1, 2, 45, 0.25)]
-    ahead = [at(0, 1, 10, 0.5), at(0, 2, 3 * 86400, 0.75), at(0, 3, 3 * 86400 + 5, 0.5)]
-    folder = str(tmp_path / "in")
-    _write(spark, folder, ahead)
-    _write(spark, folder, lagging)
-    q = stream_summaries.start_summary_stream(file_record_stream(spark, folder, 1), str(tmp_path / "sink"),
-                                              str(tmp_path / "ck"), retention=None)
-    q.awaitTermination()
+    day = 86400
+    _write(spark, folder, [at(0, 1, 10, 0.5), at(0, 2, 3 * day, 0.75), at(0, 3, 3 * day + 5, 0.5)])
+    _write(spark, folder, [at(1, 1, 30, 0.5), at(1, 2, 45, 0.25)])
+    _write(spark, folder, [at(1, 3, 5 * day, 0.5), at(0, 4, 5 * day, 0.1), at(1, 4, 50, 0.9)])
+    _write(spark, folder, [at(0, 5, 5 * day + 70, 0.3), at(0, 6, 20, 0.3), at(1, 5, 5 * day + 10, 0.2)])
+
+
+@pytest.mark.parametrize("partitions", [None, 2])
+def test_a_lagging_partition_loses_nothing_and_ended_windows_leave(spark, tmp_path, partitions):
+    from trapscore.streaming.windows import open_windows, partition_progress
+    folder, ck = str(tmp_path / "in"), str(tmp_path / "ck")
+    _lagging_records(spark, folder)
+    stream_summaries.start_summary_stream(file_record_stream(spark, folder, 1), str(tmp_path / "sink"), ck,
+                                          partitions=partitions).awaitTermination()
     got = stream_summaries.latest_summaries(spark, str(tmp_path / "sink")).toPandas()
     want = summarize_records(decode.record_view(spark.read.parquet(folder)), 1).toPandas()
     assert_same_rows(got, want)
     assert int(got[got["window_start"].dt.day == 1]["event_count"].sum()) == 3
+    waiting = sorted((r["event_count"], r["waiting_for"]) for r in open_windows(spark, f"{ck}/windows").collect())
+    assert waiting == [(1, 2), (3, 1)]
+    progress = {r["source_partition"]: r["next_offset"] for r in partition_progress(spark, f"{ck}/windows").collect()}
+    assert progress == {0: 7, 1: 6}
+    from trapscore.streaming.windows import WindowJob
+    stored = {r[0].day for r in WindowJob(spark, f"{ck}/windows").table.rows().select("window_start").collect()}
+    assert stored == ({6} if partitions else {1, 4, 6})
+
+
+def test_one_busy_partition_is_cut_into_chunks(spark, tmp_path):
+    from trapscore.operators.lateness import with_partition_clock
+    from trapscore.streaming.windows import WINDOW_INPUT, WindowJob
+    folder = str(tmp_path / "in")
+    _write(spark, folder, [(0, o, (o * 37) % 200, _payload("d1", "m1", "Save", "e1", 0.1)) for o in range(60)])
+    events = decode.decode_events(decode.record_view(spark.read.parquet(folder)))
+    for chunk in (7, 1 << 17):
+        job = WindowJob(spark, str(tmp_path / f"windows-{chunk}"), chunk_offsets=chunk)
+        got = [job.changed(job.add(events.filter(f"source_offset BETWEEN {a} AND {a + 29}"), i), i) for i, a in enumerate((0, 30))]
+        counts = sorted(tuple(r) for r in got[-1].select("window_start", "event_count", "average_probability").collect())
+        if chunk == 7:
+            first = counts
+    assert counts == first and counts
+    assert with_partition_clock(events.select(*WINDOW_INPUT), 7).filter("clock_ts IS NULL").count() == 1

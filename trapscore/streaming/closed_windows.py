@@ -2,46 +2,16 @@
 
 A window is closed when the clocks of all topic partitions have passed its end: from
 then on the late rule drops whatever would still belong to it. One global
-watermark can't express that, as it would follow the fastest partition.
-
-The state is two small tables per micro-batch: the clock and last offset of each
-partition, and the running totals of the windows that are still open. Batch n reads
-the tables of batch n - 1 and overwrites its own, so a batch that is run again after
-a failure gives the same result. Only the newest tables are needed; a storage rule may
-delete those that are older than any batch that could still be repeated.
+watermark can't express that, as it would follow the fastest partition. The open
+windows and the clocks are those of ``trapscore.streaming.windows``.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trapscore.functions.columns import prob_or_zero
-from trapscore.functions.windows import check_window_minutes, window_end
-from trapscore.operators.lateness import SCOPE, late_flag, with_partition_clock
-from trapscore.operators.summaries import arrival_order, keyed_windows, last_attribute_values
-from trapscore.schemas import SUMMARY_COLUMNS
 from trapscore.sinks import triggered
-from trapscore.streaming.summaries import SUMMARY_STREAM_INPUT
-
-_CLOCKS = "source_topic string, source_partition int, last_ts timestamp, last_offset long"
-_WINDOWS = ("group_key string, window_start timestamp, event_count long, total double, "
-            "arrival struct<source_offset: long, source_partition: int>, "
-            "last struct<experiment_id: string, device_id: string, image_decision: string>")
-
-
-def _stored(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}")
-
-
-def _summaries(windows: DataFrame, window_minutes: int) -> DataFrame:
-    return windows.select("group_key", "last.*", "window_start",
-                          window_end("window_start", window_minutes).alias("window_end"),
-                          (F.col("total") / F.col("event_count")).alias("average_probability"),
-                          "event_count").select(*SUMMARY_COLUMNS)
+from trapscore.streaming.windows import WINDOW_INPUT, WindowJob
 
 
 def start_final_only_summaries(events: DataFrame, sink: str, checkpoint: str, partitions: int,
@@ -53,42 +23,12 @@ def start_final_only_summaries(events: DataFrame, sink: str, checkpoint: str, pa
     of them has sent a record, every window stays open. The state lies beside
     Spark's own under ``checkpoint``.
     """
-    check_window_minutes(window_minutes)
-    clock_path, window_path = f"{checkpoint}/clocks", f"{checkpoint}/windows"
+    job = WindowJob(events.sparkSession, f"{checkpoint}/windows", window_minutes, partitions)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        clocks = _stored(spark, clock_path, _CLOCKS, batch_id)
-        rows = batch.select(*SUMMARY_STREAM_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            newest = rows.groupBy(*SCOPE).agg(F.max("record_ts").alias("last_ts"),
-                                              F.max("source_offset").alias("last_offset"))
-            (clocks.unionByName(newest).groupBy(*SCOPE)
-                   .agg(F.max("last_ts").alias("last_ts"), F.max("last_offset").alias("last_offset"))
-                   .coalesce(1).write.mode("overwrite").parquet(f"{clock_path}/batch_id={batch_id}"))
-
-            # Copies of records from earlier batches have offsets that were already passed.
-            fresh = (with_partition_clock(rows).join(clocks, SCOPE, "left")
-                     .filter(F.col("last_offset").isNull() | (F.col("source_offset") > F.col("last_offset")))
-                     .withColumn("clock_ts", F.greatest("clock_ts", "last_ts")))
-            accepted = keyed_windows(fresh.filter(~late_flag(window_minutes)), window_minutes).select(
-                "group_key", "window_start", F.lit(1).cast("long").alias("event_count"),
-                prob_or_zero().alias("total"), arrival_order().alias("arrival"),
-                last_attribute_values().alias("last"))
-            still_open = _stored(spark, window_path, _WINDOWS + ", closed boolean", batch_id).filter("NOT closed")
-            windows = (still_open.drop("closed").unionByName(accepted).groupBy("group_key", "window_start")
-                       .agg(F.sum("event_count").alias("event_count"), F.sum("total").alias("total"),
-                            F.max("arrival").alias("arrival"), F.max_by("last", "arrival").alias("last")))
-            passed = spark.read.schema(_CLOCKS).parquet(f"{clock_path}/batch_id={batch_id}").select(
-                F.when(F.count(F.lit(1)) >= partitions, F.min("last_ts"))).scalar()
-            closed = F.coalesce(window_end("window_start", window_minutes) <= passed, F.lit(False))
-            windows.withColumn("closed", closed).write.mode("overwrite").parquet(f"{window_path}/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
-        done = spark.read.parquet(f"{window_path}/batch_id={batch_id}").filter("closed")
-        _summaries(done, window_minutes).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        job.closed(job.add(batch, batch_id)).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(advance)
+    writer = events.select(*WINDOW_INPUT).writeStream.option("checkpointLocation", checkpoint).foreachBatch(advance)
     return triggered(writer, available_now, processing_time).start()
 
 
@@ -97,8 +37,7 @@ def close_at_end(spark: SparkSession, sink: str, checkpoint: str, window_minutes
 
     Call it once the stream has stopped and no further records will come.
     """
-    batch_id = spark.read.parquet(f"{checkpoint}/clocks").select(F.max("batch_id")).first()[0]
-    newest = spark.read.parquet(f"{checkpoint}/clocks/batch_id={batch_id}").select(F.max("last_ts")).scalar()
-    left = (spark.read.parquet(f"{checkpoint}/windows/batch_id={batch_id}")
-                 .filter(~F.col("closed") & (window_end("window_start", window_minutes) <= newest)))
-    _summaries(left, window_minutes).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id + 1}")
+    job = WindowJob(spark, f"{checkpoint}/windows", window_minutes)
+    version = job.table.latest()
+    left = job.between(version, version.notes["low"], max(c[2] for c in version.notes["clocks"]))
+    left.write.mode("overwrite").parquet(f"{sink}/batch_id={version.writers[''] + 1}")

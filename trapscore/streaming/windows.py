@@ -17,6 +17,8 @@ batch that runs again finds its version and changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -136,11 +138,43 @@ class WindowJob:
 
     def changed(self, version: Version, batch_id: int) -> DataFrame:
         """Summaries of the windows that a micro-batch has changed."""
-        return self.summaries(self.table.rows(version).filter(F.col("batch") == batch_id))
+        return self.summaries(self.table.rows(version, version.changed_days()).filter(F.col("batch") == batch_id))
 
     def closed(self, version: Version) -> DataFrame:
         """Summaries of the windows to which, since this version, nothing can be added any more."""
-        return self.summaries(self.table.rows(version).filter(self._ended(version.notes["low"]) & ~self._ended(version.notes["passed"])))
+        return self.between(version, version.notes["passed"], version.notes["low"])
+
+    def between(self, version: Version, after: int | None, to: int | None) -> DataFrame:
+        """Summaries of the windows that end after one clock and not after another."""
+        return self.summaries(self.table.rows(version).filter(self._ended(to) & ~self._ended(after)))
+
+
+@dataclass
+class ClockJob:
+    """The partition clocks of a job that keeps no windows, stored under ``path``."""
+
+    spark: SparkSession
+    path: str
+
+    @contextmanager
+    def fresh(self, events: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """The records of a micro-batch that earlier ones haven't had, with ``clock_ts``.
+
+        The clocks move on when the block ends without an error. A batch that is run again
+        sees the clocks that it saw at first.
+        """
+        table = VersionedTable(self.spark, self.path, _WINDOWS)
+        version = table.latest()
+        repeated = version.writers.get("", -1) >= batch_id
+        clocks = version.notes["before"] if repeated else _clocks_of(version)
+        rows = events.select(*WINDOW_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield fresh_records(rows, clocks, None)
+            if not repeated:
+                table.replace(version, table.rows(version), set(), batch_id=batch_id,
+                              notes={"clocks": _progress(rows, clocks)[0], "before": clocks})
+        finally:
+            rows.unpersist()
 
 
 def partition_progress(spark: SparkSession, path: str) -> DataFrame:

@@ -33,6 +33,10 @@ class Version:
     writers: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
+    def changed_days(self) -> set[str]:
+        """The days that this version wrote anew."""
+        return {day for day, folder in self.days.items() if folder.startswith(f"{self.number:012d}-")}
+
 
 class VersionedTable:
     """A table under ``path`` whose rows are divided by the UTC day of ``time_column``.
