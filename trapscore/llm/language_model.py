@@ -10,27 +10,33 @@ One pass over a text from left to right carries the state and adds up the arcs'
 log-probabilities.
 
 The automaton of a large corpus fits no single machine. Documents are therefore
-scored in blocks, and each block receives just the n-grams that occur in it: one
-shuffle adds up the counts of every n-gram over all blocks and hands the totals
-back to the blocks that cannot know them, because other blocks have the n-gram too.
+scored in blocks of bounded size, and each block receives just the counts of the n-grams that
+occur in it. A block sends its sorted n-grams, cut into hash ranges, as one packed array
+per range. A range adds up the counts of all blocks and answers each with the
+totals in the same order, so that the n-grams themselves move only once.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapscore.llm.texts import Words, mix, remainder, runs, sums, text_slices
 from trapscore.sources.tables import read_table
 
-#: Average number of documents in a block.
-BLOCK_ROWS = 4096
-#: Weight of a state's failure arc: the share of the empty state in its distribution.
-BACKOFF = 0.6
-#: Word pairs seen less often in training have no arc.
-MIN_PAIRS = 2
+#: Bytes of text in an average block.
+BLOCK_BYTES = 16 << 20
+#: Bytes of text whose n-grams meet in an average hash range.
+RANGE_BYTES = 32 << 20
+#: A state seen n times in training has the failure weight m / (n + m), where m = FAILURE_SCALE * n ** FAILURE_POWER
+#: stands for the number of different words that follow it.
+FAILURE_SCALE = 3.0
+FAILURE_POWER = 0.8
 ADDED = 0.1
 FOLDS = 10
 
@@ -52,34 +58,44 @@ class Tokens:
         self.pairs = mix(self.states * np.uint64(0x9E3779B97F4A7C15) + self.keys)
 
 
-def _blocks(batches):
-    """Arrow batches cut where the block changes, with texts as bytes."""
-    for batch in batches:
-        block = batch.column("block").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
-        for a, b in zip(cuts, cuts[1:]):
-            if b > a:
-                rows = batch.slice(a, b - a)
-                yield rows, [t or b"" for t in rows.column("text").cast(pa.binary()).to_pylist()]
+def _whole_blocks(batches):
+    """The texts (as bytes) and training flags of each block; rows come in order of their blocks."""
+    def rows():
+        for batch in batches:
+            yield from zip(batch.column("block").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(),
+                           batch.column("train").to_pylist())
+
+    for block, found in groupby(rows(), key=lambda row: row[0]):
+        _, texts, train = zip(*found)
+        yield block, [t or b"" for t in texts], np.array(train)
 
 
-def _counted(keys: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys, and how often each occurs where ``counted`` holds."""
+def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of ``counts`` for each."""
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[:len(keys)])
-    return keys[first], np.add.reduceat(counted[order].astype(np.int64), first) if len(first) else first
+    return keys[first], np.add.reduceat(counts[order].astype(np.int64), first) if len(first) else first
 
 
-def block_counts(texts: list[bytes], train: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Distinct words and distinct pairs of a block, with their counts in training texts."""
-    parts: tuple[list, list] = ([], [])
+def block_counts(texts: list[bytes], train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words and pairs of a block, in order of their keys, with their counts in training texts."""
+    parts = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
     for at, to in runs(texts):
         tokens = Tokens(texts[at:to])
         counted = np.repeat(train[at:to], np.diff(tokens.offsets))
-        parts[0].append(_counted(tokens.keys, counted))
-        parts[1].append(_counted(tokens.pairs, counted))
-    return [_counted(np.concatenate([k for k, _ in part]), np.concatenate([n for _, n in part])) for part in parts]
+        parts.append(_counted(np.concatenate((tokens.keys, tokens.pairs)), np.concatenate((counted, counted))))
+    return _counted(*map(np.concatenate, zip(*parts)))
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Integers as compressed bytes, the equal places of all values side by side."""
+    return zstandard.ZstdCompressor(level=1).compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
 
 
 def word_totals(docs: DataFrame) -> tuple[int, int]:
@@ -87,7 +103,7 @@ def word_totals(docs: DataFrame) -> tuple[int, int]:
     def run(batches):
         for _, texts in text_slices(batches, size=_SLICE_BYTES):
             keys = Tokens(texts).keys
-            keys, n = _counted(keys, np.ones(len(keys), bool))
+            keys, n = _counted(keys, np.ones(len(keys), np.int8))
             yield pa.RecordBatch.from_pydict({"ngram": keys.view(np.int64), "n": n})
 
     totals = (docs.filter("train").select("text").mapInArrow(run, "ngram long, n long")
@@ -96,40 +112,41 @@ def word_totals(docs: DataFrame) -> tuple[int, int]:
     return n_tokens, n_words
 
 
-def block_automata(docs: DataFrame) -> DataFrame:
-    """``block``, ``ngram`` and ``total``: training counts of words and pairs that a block shares with others."""
-    def run(batches):
-        for rows, texts in _blocks(batches):
-            train = rows.column("train").to_numpy(zero_copy_only=False)
-            for (keys, n), least in zip(block_counts(texts, train), (1, MIN_PAIRS)):
-                yield pa.RecordBatch.from_pydict({
-                    "ngram": keys.view(np.int64), "block": np.full(len(keys), rows.column("block")[0].as_py()),
-                    "n": n.astype(np.int32), "least": np.full(len(keys), least, np.int8)})
-
-    # An n-gram has at most one row per block and Arrow batch here, however common it is.
-    total = F.sum("n").over(Window.partitionBy("ngram"))
-    return (docs.mapInArrow(run, "ngram long, block long, n int, least byte").withColumn("total", total)
-                .filter("total > n AND total >= least").select("block", "ngram", "total"))
+def block_totals(docs: DataFrame, ranges: int) -> DataFrame:
+    """``block``, ``part`` and ``totals``: training counts over all blocks of the n-grams of a block, in order."""
+    lowest = np.array([(r << 64) // ranges for r in range(ranges)], np.uint64)
+
+    def send(batches):
+        for block, texts, train in _whole_blocks(batches):
+            keys, n = block_counts(texts, train)
+            cuts = [*np.searchsorted(keys, lowest).tolist(), len(keys)]
+            for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if b > a:
+                    steps = np.diff(keys[a:b], prepend=np.uint64(0))
+                    yield pa.RecordBatch.from_pydict({"part": [part], "block": [block], "keys": [pack(steps)], "n": [pack(n[a:b])]})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unpack(k.as_py()), dtype=np.uint64) for k in rows["keys"]]
+        sizes = np.cumsum([0, *map(len, keys)])
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.concatenate(([True], keys[1:] != keys[:-1]))
+        n = np.concatenate([unpack(c.as_py()) for c in rows["n"]])[order]
+        totals = np.empty_like(n)
+        totals[order] = np.add.reduceat(n, np.flatnonzero(first))[np.cumsum(first) - 1]
+        return pa.table({"block": rows["block"], "part": rows["part"],
+                         "totals": [pack(totals[a:b]) for a, b in zip(sizes, sizes[1:])]})
+
+    return (docs.mapInArrow(send, "part long, block long, keys binary, n binary").groupBy("part")
+                .applyInArrow(add_up, "block long, part long, totals binary"))
 
 
 class Automaton:
-    """The arcs that one block of texts can take.
-
-    ``shared`` and ``totals`` are the n-grams that other blocks have too. The counts of
-    all others are those of the block's own training texts.
-    """
+    """The arcs that one block of texts can take: its n-grams in order, and their training counts."""
 
-    def __init__(self, texts: list[bytes], train: np.ndarray, shared: np.ndarray, totals: np.ndarray,
-                 mass: float):
-        (words, n_words), (pairs, n_pairs) = block_counts(texts, train)
-        n_pairs[n_pairs < MIN_PAIRS] = 0
-        # Stable order puts a shared total behind the block's own count, and the last one holds.
-        ngrams = np.concatenate((words, pairs, shared))
-        order = np.argsort(ngrams, kind="stable")
-        ngrams, totals = ngrams[order], np.concatenate((n_words, n_pairs, totals))[order]
-        last = np.concatenate((ngrams[1:] != ngrams[:-1], [True]))[:len(ngrams)]
-        self.ngrams, self.totals = ngrams[last], totals[last]
-        self.mass = mass
+    def __init__(self, ngrams: np.ndarray, totals: np.ndarray, mass: float):
+        self.ngrams, self.totals, self.mass = ngrams, totals, mass
 
     def count(self, keys: np.ndarray) -> np.ndarray:
         if not len(self.ngrams):
@@ -146,8 +163,8 @@ class Automaton:
         seen = self.count(tokens.keys)
         empty = (seen + ADDED) / self.mass
         known = self.count(tokens.states)
-        arc = self.count(tokens.pairs) / np.maximum(known, 1)
-        smoothed = np.where(known > 0, (1 - BACKOFF) * arc + BACKOFF * empty, empty)
+        spread = FAILURE_SCALE * np.maximum(known, 1) ** FAILURE_POWER
+        smoothed = np.where(known > 0, (self.count(tokens.pairs) + spread * empty) / (known + spread), empty)
         return seen, np.log10(empty), np.log10(smoothed)
 
 
@@ -159,7 +176,8 @@ def score(docs: DataFrame, train) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     flagged = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))
-    blocks = -(-docs.count() // BLOCK_ROWS)
+    size = flagged.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(64).cast("long"))).first()[0] or 0
+    blocks, ranges = -(-size // BLOCK_BYTES), max(1, -(-size // RANGE_BYTES))
     # Counting and scoring read the same shuffled texts, so these move once.
     placed = (flagged.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, blocks))))
                      .repartition("block").sortWithinPartitions("block"))
@@ -168,8 +186,9 @@ def score(docs: DataFrame, train) -> DataFrame:
 
     def run(rows: pa.Table, arcs: pa.Table) -> pa.Table:
         texts = [t or b"" for t in rows["text"].cast(pa.binary()).to_pylist()]
-        automaton = Automaton(texts, rows["train"].to_numpy(), arcs["ngram"].to_numpy().view(np.uint64),
-                              arcs["total"].to_numpy(), mass)
+        ngrams, _ = block_counts(texts, rows["train"].to_numpy())
+        totals = [unpack(part.as_py()) for part in arcs.sort_by("part")["totals"]]
+        automaton = Automaton(ngrams, np.concatenate(totals).astype(np.int64), mass)
         found: list[list[np.ndarray]] = [[np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)], [np.empty(0)]]
         for at, to in runs(texts):
             tokens = Tokens(texts[at:to])
@@ -180,7 +199,7 @@ def score(docs: DataFrame, train) -> DataFrame:
         columns = zip(("n_tokens", "n_known", "base_score", "score"), map(np.concatenate, found))
         return pa.table({"doc_id": rows["doc_id"], "train": rows["train"], **dict(columns)})
 
-    return (placed.groupBy("block").cogroup(block_automata(placed).groupBy("block"))
+    return (placed.groupBy("block").cogroup(block_totals(placed, ranges).groupBy("block"))
                   .applyInArrow(run, f"doc_id {kind}, train boolean, n_tokens long, n_known long, "
                                      "base_score double, score double")
                   .withColumn("train_tokens", F.lit(n_tokens).cast("long")))

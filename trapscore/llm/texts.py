@@ -66,12 +66,15 @@ class Words:
         self.data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
         lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
         self.text_starts = np.concatenate(([0], np.cumsum(lengths)))
-        inside = ~_IS_SPACE[self.data]
-        edges = np.flatnonzero(np.diff(inside, prepend=False))
-        self.starts, self.ends = edges[0::2], edges[1::2]
+        self.starts, self.ends = self._spans()
         self.offsets = np.searchsorted(self.starts, self.text_starts)
         self.hashes = self._hash(_CODES[fold])
 
+    def _spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """First bytes of all words, and the bytes after their last ones."""
+        edges = np.flatnonzero(np.diff(~_IS_SPACE[self.data], prepend=False))
+        return edges[0::2], edges[1::2]
+
     def _hash(self, codes: np.ndarray) -> np.ndarray:
         """Polynomial hash of each word, from differences of a running sum over a block of bytes."""
         out, at = np.empty(len(self.starts), np.uint64), 0

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trapscore.llm.texts import text_slices
+from trapscore.llm.texts import Words, text_slices
 from trapscore.llm.vocab import vocabulary_path, word_tokenizer
 from trapscore.session import checkpoint_root
 from trapscore.sources.tables import read_table
@@ -36,14 +36,74 @@ END_ID = 2
 #: The dictionary is trained on so many documents at most; every document is encoded.
 SAMPLE_ROWS = 1000
 DICTIONARY_BYTES = 1 << 16
-_CACHED_WORDS = 800_000
-_cache: dict[str, dict[bytes, bytes]] = {}
 #: A special token of the vocabulary; between words it keeps their ids apart.
 _BREAK = "<|endoftext|>"
 
-#: Texts with these bytes keep their case. Special tokens are written with "<|". The others begin combining marks
-#: (U+0300 to U+037F): some of these join a small letter but not its capital, and the vocabulary joins before it lowers.
-_CASED = (b"<|", b"\xcc", b"\xcd")
+#: Texts with these bytes keep their case and are cut at white space only. Special tokens are written with "<|". The
+#: others begin combining marks (U+0300 to U+037F): some of these join a small letter but not its capital, and the
+#: vocabulary joins before it lowers.
+_WHOLE = (b"<|", b"\xcc", b"\xcd")
+
+#: Kinds of bytes: 1 letter, 2 digit, 3 other. Words with a byte of kind 0 (not ASCII, or an apostrophe, behind which
+#: the vocabulary knows endings such as 's) stay in one piece.
+_KINDS = np.full(256, 3, np.int8)
+_KINDS[[*range(65, 91), *range(97, 123)]] = 1
+_KINDS[48:58] = 2
+_KINDS[[39, *range(128, 256)]] = 0
+
+
+class Pieces(Words):
+    """Parts of words that the vocabulary encodes apart: runs of letters, single digits and runs of other signs."""
+
+    def _spans(self) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends = super()._spans()
+        kinds = _KINDS[self.data]
+        cuts = 1 + np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == 2))
+        word = np.searchsorted(starts, cuts, "right") - 1
+        whole = np.zeros(len(starts) + 1, bool)
+        whole[np.searchsorted(starts, np.flatnonzero(kinds == 0), "right") - 1] = True
+        inner = (word >= 0) & ~whole[word]
+        inner[inner] = (cuts[inner] > starts[word[inner]]) & (cuts[inner] < ends[word[inner]])
+        cuts = cuts[inner]
+        return np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((ends, cuts)))
+
+
+class Known:
+    """Ids of the pieces that a process met first, found by two places in a table of their hashes."""
+
+    PLACES = 1 << 21
+    MOST_IDS = 1 << 24
+
+    def __init__(self):
+        self.hashes = np.zeros(self.PLACES, np.uint64)
+        self.at, self.n = np.zeros(self.PLACES, np.int64), np.zeros(self.PLACES, np.int64)
+        self.ids = np.empty(0, "<u4")
+
+    def _places(self, hashes: np.ndarray):
+        for shift in (0, 32):
+            yield ((hashes >> np.uint64(shift)) & np.uint64(self.PLACES - 1)).astype(np.int64)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each piece begin (-1: not known) and how many it has."""
+        first, second = self._places(hashes)
+        place = np.where(self.hashes[first] == hashes, first, second)
+        found = self.hashes[place] == hashes
+        return np.where(found, self.at[place], -1), self.n[place]
+
+    def add(self, hashes: np.ndarray, ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Append the ids of new pieces, and remember the pieces whose places are free."""
+        n = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        at = len(self.ids) + np.cumsum(n) - n
+        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(ids), "<u4")))
+        left = np.arange(len(hashes))
+        for place in self._places(hashes):
+            left = left[self.hashes[place[left]] == 0]
+            self.hashes[place[left]], self.at[place[left]], self.n[place[left]] = hashes[left], at[left], n[left]
+            left = left[self.hashes[place[left]] != hashes[left]]
+        return at, n
+
+
+_known: dict[str, Known] = {}
 
 
 def _encode_words(words: list[bytes], tokenizer) -> list[bytes]:
@@ -57,31 +117,56 @@ def _encode_words(words: list[bytes], tokenizer) -> list[bytes]:
     return [data[4 * a:4 * b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist())]
 
 
+def _encode_pieces(pieces: list[bytes], tokenizer) -> list[bytes]:
+    """Serialized ids of each piece.
+
+    Runs of small letters go straight to the merges: nothing in them is to be normalised or cut.
+    Pieces that hold a special token are encoded alone.
+    """
+    out, plain, merge = [b""] * len(pieces), [], tokenizer.model.tokenize
+    for i, piece in enumerate(pieces):
+        if piece.isalpha() and piece.islower():
+            out[i] = np.array([token.id for token in merge(piece.decode())], "<u4").tobytes()
+        elif _BREAK.encode() in piece:
+            found = tokenizer.encode(piece.decode("utf-8", "replace"), add_special_tokens=False).ids
+            out[i] = np.array(found, "<u4").tobytes()
+        else:
+            plain.append(i)
+    for i, ids in zip(plain, _encode_words([pieces[i] for i in plain], tokenizer) if plain else []):
+        out[i] = ids
+    return out
+
+
+def _encode_run(texts: list[bytes], path: str, cut: type[Words]) -> list[bytes]:
+    pieces = cut(texts)
+    if path not in _known or len(_known[path].ids) > Known.MOST_IDS:
+        _known[path] = Known()
+    known = _known[path]
+    at, n = known.find(pieces.hashes)
+    new = np.flatnonzero(at < 0)
+    if len(new):
+        hashes, first, which = np.unique(pieces.hashes[new], return_index=True, return_inverse=True)
+        data = pieces.data.tobytes()
+        spans = zip(pieces.starts[new[first]].tolist(), pieces.ends[new[first]].tolist())
+        new_at, new_n = known.add(hashes, _encode_pieces([data[a:b] for a, b in spans], word_tokenizer(path)))
+        at[new], n[new] = new_at[which], new_n[which]
+    ends = np.concatenate(([0], np.cumsum(n)))
+    ids = known.ids[np.repeat(at - ends[:-1], n) + np.arange(ends[-1])].tobytes()
+    bounds, end = (4 * ends[pieces.offsets]).tolist(), np.array([END_ID], "<u4").tobytes()
+    return [ids[a:b] + end for a, b in zip(bounds, bounds[1:])]
+
+
 def encode(texts: list[bytes], path: str) -> list[bytes]:
     """Serialized ids of each text, closed by the end id.
 
-    The vocabulary ignores case, but for ``_CASED`` texts, and never joins characters across white space, or a
-    letter with the comma or full stop behind it. So every distinct word is encoded
-    once. A process keeps the words that it met first.
+    The vocabulary ignores case, but for ``_WHOLE`` texts, and never joins characters across
+    white space or between letters, digits and other signs. So every distinct piece is encoded
+    once, and the texts are put together from its ids.
     """
-    tokenizer, known = word_tokenizer(path), _cache.setdefault(path, {})
-    words = [(text if any(map(text.__contains__, _CASED)) else text.lower()).split() for text in texts]
-    new = {w for ws in words for w in ws if w not in known}
-    closed = {w for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalpha()}
-    stems = ((new - closed) | {w[:-1] for w in closed} | {b",", b"."}) - known.keys()
-    special = {w for w in stems if _BREAK.encode() in w}
-    for w in special:
-        known[w] = np.array(tokenizer.encode(w.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
-    plain = list(stems - special)
-    if plain:
-        known.update(zip(plain, _encode_words(plain, tokenizer)))
-    known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in closed])
-    end = np.array([END_ID], "<u4").tobytes()
-    out = [b"".join([*map(known.__getitem__, ws), end]) for ws in words]
-    if len(known) > _CACHED_WORDS:
-        for w in new | stems:
-            del known[w]
-    return out
+    whole = [any(map(text.__contains__, _WHOLE)) for text in texts]
+    apart = iter(_encode_run([t for t, w in zip(texts, whole) if w], path, Words) if any(whole) else [])
+    rest = iter(_encode_run([t.lower() for t, w in zip(texts, whole) if not w], path, Pieces))
+    return [next(apart if w else rest) for w in whole]
 
 
 def train_dictionary(docs: DataFrame, path: str, sample_rows: int = SAMPLE_ROWS) -> bytes:
