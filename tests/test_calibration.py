@@ -47,3 +47,14 @@ def test_separable_model_has_no_coefficients(spark):
                                             min_examples=50).collect()}
     assert out["sep"]["a"] is None and out["sep"]["log_loss"] is None
     assert out["mixed"]["a"] is not None
+
+
+def test_steps_that_go_too_far_are_shortened(spark):
+    # Examples made up for the test: full Newton steps run away from the minimum here.
+    x = np.array([0.58, 0.6, 0.6, 0.67, 0.6, 0.64, 0.66, *np.round(np.linspace(0.7, 1, 98), 2)])
+    y = np.array([1.0] * 4 + [0.0] * 101)
+    rows = [("few", float(a), float(b)) for a, b in zip(x, y)]
+    r = fit_platt(spark.createDataFrame(rows, "model string, x double, y double"), min_examples=50).first()
+    slope = 1 / (1 + np.exp(-(r["a"] * x + r["b"]))) - y
+    assert abs(slope.sum()) < 1e-6 and abs((slope * x).sum()) < 1e-6
+    assert r["log_loss"] < 0.1

@@ -142,7 +142,7 @@ def anomaly_devices(events: DataFrame, z_limit: float = 3.0, min_days: int = 8)
                             ["device_id", "record_ts", "probability"])
     p = prob_or_zero()
     daily = (recs.groupBy(device_norm().alias("device"), utc_day().alias("day"))
-                 .agg(F.count(F.lit(1)).alias("events"), F.avg(F.when(~F.isnan(p), p)).alias("day_mean")))
+                 .agg(F.count_if(~F.isnan(p)).alias("events"), F.avg(F.when(~F.isnan(p), p)).alias("day_mean")))
     with_mean = daily.filter(F.col("day_mean").isNotNull())
     days = F.collect_list(F.struct("day", "day_mean")).over(Window.partitionBy("device"))
     others = F.transform(F.filter(days, lambda d: d["day"] != F.col("day")), lambda d: d["day_mean"])
@@ -205,7 +205,7 @@ FROM s GROUP BY device, sid
 ANOMALY_DEVICES_SQL = """
 WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, lower(trim(device_id)) AS device,
                   record_ts, coalesce(probability, 0.0) AS p FROM score_events WHERE device_id IS NOT NULL),
-d AS (SELECT device, CAST(make_timestamp(epoch_us(record_ts)) AS DATE) AS day, count(*) AS events,
+d AS (SELECT device, CAST(make_timestamp(epoch_us(record_ts)) AS DATE) AS day, count(*) FILTER (WHERE NOT isnan(p)) AS events,
              avg(p) FILTER (WHERE NOT isnan(p)) AS day_mean FROM r GROUP BY 1, 2),
 m AS (SELECT *, count(*) OVER (PARTITION BY device) AS k, sum(day_mean) OVER (PARTITION BY device) AS s1,
              sum(day_mean * day_mean) OVER (PARTITION BY device) AS s2

@@ -61,6 +61,8 @@ def fit_platt(examples: DataFrame, min_examples: int = MIN_EXAMPLES,
                 params[r["model"]] = np.array([0.0, math.log(base / (1 - base))])
         schema = "fitted string, a double, b double"
         active = dict(params)
+        # Per model: the best parameters so far, their loss, and the step that was taken from there.
+        best: dict = {}
         for _ in range(max_iterations):
             if not active:
                 break
@@ -72,13 +74,18 @@ def fit_platt(examples: DataFrame, min_examples: int = MIN_EXAMPLES,
                       .groupBy("model")
                       .agg(F.sum((s - F.col("y")) * F.col("x")).alias("ga"), F.sum(s - F.col("y")).alias("gb"),
                            F.sum(w * F.col("x") * F.col("x")).alias("haa"), F.sum(w * F.col("x")).alias("hab"),
-                           F.sum(w).alias("hbb"))).collect()
+                           F.sum(w).alias("hbb"), F.sum(_softplus(z) - F.col("y") * z).alias("loss"))).collect()
             done = []
             for r in sums:
                 g = np.array([r["ga"], r["gb"]])
                 h = np.array([[r["haa"], r["hab"]], [r["hab"], r["hbb"]]])
-                step = np.linalg.lstsq(h, g, rcond=None)[0]
-                params[r["model"]] = params[r["model"]] - step
+                start, loss, step = best.get(r["model"], (None, math.inf, None))
+                if start is None or r["loss"] <= loss * (1 + 1e-12):
+                    start, loss, step = params[r["model"]], r["loss"], np.linalg.lstsq(h, g, rcond=None)[0]
+                else:  # The step went too far: take half of it.
+                    step = step / 2
+                best[r["model"]] = start, loss, step
+                params[r["model"]] = start - step
                 active[r["model"]] = params[r["model"]]
                 if np.max(np.abs(step)) < TOLERANCE * max(1.0, np.max(np.abs(params[r["model"]]))):
                     done.append(r["model"])

@@ -46,7 +46,7 @@ def model_comparison(events: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
     return (recs.groupBy(model_norm().alias("model"))
                 .agg(F.count(F.lit(1)).alias("events"),
                      F.count_if(F.isnan(p)).alias("nan_events"),
-                     F.count_if((p < 0) | (p > 1)).alias("out_of_range"),
+                     F.count_if((p < 0) | ((p > 1) & ~F.isnan(p))).alias("out_of_range"),
                      F.avg(ok).alias("mean_probability"),
                      F.stddev_samp(ok).alias("stddev_probability"),
                      F.min(ok).alias("min_probability"),
@@ -224,7 +224,7 @@ WITH r AS (SELECT DISTINCT source_topic, source_partition, source_offset, model_
                   coalesce(probability, 0.0) AS p FROM score_events)
 SELECT lower(trim(model_id)) AS model, count(*) AS events,
        count(*) FILTER (WHERE isnan(p)) AS nan_events,
-       count(*) FILTER (WHERE p < 0 OR p > 1) AS out_of_range,
+       count(*) FILTER (WHERE p < 0 OR (p > 1 AND NOT isnan(p))) AS out_of_range,
        avg(p) FILTER (WHERE NOT isnan(p)) AS mean_probability,
        stddev_samp(p) FILTER (WHERE NOT isnan(p)) AS stddev_probability,
        min(p) FILTER (WHERE NOT isnan(p)) AS min_probability,
