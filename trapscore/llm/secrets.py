@@ -97,11 +97,16 @@ def _random_stretches(run: str, encoding) -> Iterator[tuple[int, int]]:
 
 def random_strings(text: str, encoding, found: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
     """Spans of strings that need many tokens, unless they are known identifiers or touch ``found``."""
+    # Candidates and found spans are both walked from left to right.
+    ahead = sorted(((s, e) for _, s, e in found), reverse=True)
+    touched: list[tuple[int, int]] = []
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
+        while ahead and ahead[-1][0] < end:
+            touched.append(ahead.pop())
+        touched = [span for span in touched if start < span[1]]
         if _KNOWN.fullmatch(m[0]):
             continue
-        touched = [(s, e) for _, s, e in found if start < e and s < end]
         if not touched and end - start < CHARS_PER_TOKEN * len(encoding.encode_ordinary(m[0])):
             yield "random", start, end
             continue
