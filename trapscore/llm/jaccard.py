@@ -83,26 +83,27 @@ def signatures(docs: DataFrame) -> DataFrame:
                 "high": np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
                 "bands": pa.array([band_keys(s) if len(s) else [] for s in sets], pa.list_(pa.int64()))})
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        run, "doc_id long, text_hash long, n_shingles long, low long, high long, bands array<long>")
+        run, f"doc_id {kind}, text_hash long, n_shingles long, low long, high long, bands array<long>")
 
 
 def stored_sets(docs: DataFrame) -> DataFrame:
-    """Shingle sets and bitmaps of the given documents."""
+    """Shingle sets and bitmaps of the texts that stand for each ``node``."""
     def run(batches):
         for rows, texts in text_slices(batches):
             sets = shingle_sets(texts)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": rows.column("doc_id"), "size": [len(s) for s in sets], "bitmap": [bitmap(s) for s in sets],
+                "node": rows.column("node"), "size": [len(s) for s in sets], "bitmap": [bitmap(s) for s in sets],
                 "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, bitmap binary, shingles array<long>")
+    return docs.select("node", "text").mapInArrow(run, "node long, size long, bitmap binary, shingles array<long>")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose shingle sets are similar enough."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(left, "a").join(right, "b")
                  .filter(100 * shared >= threshold * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
@@ -153,11 +154,11 @@ class SignatureTree:
 
 
 def tree_pairs(blocks: DataFrame, threshold: int) -> DataFrame:
-    """Candidate pairs inside each block of ``doc_id``, ``size``, ``bitmap`` and ``root``."""
+    """Candidate pairs inside each block of ``node``, ``size``, ``bitmap`` and ``root``."""
     def solve(table: pa.Table):
-        table = table.sort_by([("root", "ascending"), ("size", "ascending"), ("doc_id", "ascending")])
+        table = table.sort_by([("root", "ascending"), ("size", "ascending"), ("node", "ascending")])
         bits = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint64).reshape(len(table), BITMAP_WORDS)
-        ids = table["doc_id"].to_numpy()
+        ids = table["node"].to_numpy()
         a, b = SignatureTree(bits, table["size"].to_numpy(), table["root"].to_numpy()).pairs(threshold)
         return pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b]})
 
@@ -189,46 +190,51 @@ def similar_documents(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     repeat a ``doc_id`` each get a row. Documents without an id are left as they
     are, with a null component.
     """
-    return _grouped(docs, threshold).drop("text_hash")
+    return _grouped(docs, threshold).drop("text_hash", "kept_hash")
 
 
 def _grouped(docs: DataFrame, threshold: int) -> DataFrame:
-    """The similar documents, with the hash of each row's text."""
+    """The similar documents, with the hash of each row's text, and of the text that its group keeps.
+
+    Groups are made of shingle sets, not of ids, so an id may repeat with texts of several groups.
+    """
     found = stage(signatures(docs), "signatures")
     classes = stage(found.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("low", "high")
-                         .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-                         .select("low", "high", "first.doc_id", "first.bands"), "classes")
+                         .agg(F.min(F.struct("doc_id", "text_hash", "bands")).alias("first"))
+                         .select("low", "high", "first.*", F.monotonically_increasing_id().alias("node")), "classes")
 
-    banded = classes.select("doc_id", F.explode("bands").alias("band"))
-    centres = banded.groupBy("band").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"),
+    banded = classes.select("node", F.explode("bands").alias("band"))
+    centres = banded.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last"),
                                          F.count("*").alias("rows")).filter("centre < last").drop("last")
     members = stage(banded.join(centres, "band"), "members")
-    sets = stage(stored_sets(docs.select("doc_id", "text").join(
-        members.select("doc_id").distinct(), "doc_id", "left_semi")), "sets")
+    asked = classes.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "text_hash", "node")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    sets = stage(stored_sets(texts.join(asked, ["doc_id", "text_hash"])), "sets")
 
-    stars = members.filter("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+    stars = members.filter("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     near = components(linked(stars, sets, threshold))
 
-    grouped = (members.join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                      .withColumn("root", F.coalesce("root", "doc_id")))
+    grouped = members.join(near, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = (grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                     .filter("low < high").select("band"))
     # A block of n parts is joined as all pairs of parts, each of bounded size.
     parts = F.ceil(F.col("rows") / BLOCK_ROWS)
-    blocks = (grouped.join(mixed, "band").withColumn("own", F.pmod(F.xxhash64("doc_id"), parts))
+    blocks = (grouped.join(mixed, "band").withColumn("own", F.pmod(F.xxhash64("node"), parts))
                      .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-                     .select("band", "doc_id", "root", F.least("own", "with").alias("part"),
+                     .select("band", "node", "root", F.least("own", "with").alias("part"),
                              F.greatest("own", "with").alias("other"))
-                     .join(sets.select("doc_id", "size", "bitmap"), "doc_id"))
-    candidates = tree_pairs(blocks, threshold).distinct()
-    further = linked(candidates, sets, threshold)
-    roots = _closed(near, further)
+                     .join(sets.select("node", "size", "bitmap"), "node"))
+    further = linked(tree_pairs(blocks, threshold).distinct(), sets, threshold)
 
-    group = F.coalesce("root", "first")
-    return (found.join(classes.select("low", "high", F.col("doc_id").alias("first")), ["low", "high"], "left")
-                 .withColumn("first", F.when(F.col("n_shingles") > 0, F.col("first")))
-                 .join(roots.withColumnRenamed("node", "first"), "first", "left")
-                 .select("doc_id", "text_hash", "n_shingles", F.coalesce(group, "doc_id").alias("component_id")))
+    rooted = (classes.select("low", "high", "doc_id", "text_hash", "node").join(_closed(near, further), "node", "left")
+                     .withColumn("root", F.coalesce("root", "node")))
+    kept = rooted.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept"))
+    named = rooted.join(kept, "root").select("low", "high", "kept")
+    alone = F.struct("doc_id", "text_hash")
+    return (found.join(named, ["low", "high"], "left")
+                 .withColumn("kept", F.when(F.col("n_shingles") > 0, F.col("kept")).otherwise(alone))
+                 .select("doc_id", "text_hash", "n_shingles", F.col("kept.text_hash").alias("kept_hash"),
+                         F.when(F.col("doc_id").isNotNull(), F.col("kept.doc_id")).alias("component_id")))
 
 
 def _closed(near: DataFrame, further: DataFrame) -> DataFrame:
@@ -247,17 +253,18 @@ def _closed(near: DataFrame, further: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays.
 
-    Rows are told apart by id and text: equal ones count once, and an id with two texts
-    can lose one of them. Documents without an id all stay.
+    Rows are told apart by id and text: equal ones count once, and an id with two texts is
+    two documents. Empty texts and documents without an id all stay.
     """
     key = ["doc_id", "text_hash"]
+    stays = (F.col("component_id") == F.col("doc_id")) & (F.col("kept_hash") == F.col("text_hash"))
     rows = stage(_grouped(docs, threshold).filter("doc_id IS NOT NULL").groupBy(*key)
-                 .agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
-                 .filter("component_id != doc_id OR rows > 1"), "copies")
+                 .agg(F.bool_or(stays).alias("stays"), F.count("*").alias("rows"))
+                 .filter("NOT stays OR rows > 1"), "copies")
     # Only rows that repeat are grouped with their texts; all others pass as they are.
     hashed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
     single = hashed.join(rows, key, "left_anti").select("row")
-    repeated = (hashed.join(rows.filter("component_id = doc_id"), key, "left_semi")
+    repeated = (hashed.join(rows.filter("stays"), key, "left_semi")
                       .groupBy(*key).agg(F.min("row").alias("row")).select("row"))
     return single.union(repeated).select("row.*")
 
