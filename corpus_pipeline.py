@@ -35,8 +35,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document in training sequences."""
-    return packing.pack(docs)
+    """Training sequences: the place and the token ids of every piece of a document."""
+    return packing.pack(docs, with_tokens=True)
 
 
 STAGES = [
