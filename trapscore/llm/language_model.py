@@ -151,8 +151,11 @@ class Automaton:
     def count(self, keys: np.ndarray) -> np.ndarray:
         if not len(self.ngrams):
             return np.zeros(len(keys), np.int64)
+        order = np.argsort(keys)  # neighbours in order lie close together in the table
+        keys, out = keys[order], np.empty(len(keys), np.int64)
         at = np.minimum(np.searchsorted(self.ngrams, keys), len(self.ngrams) - 1)
-        return np.where(self.ngrams[at] == keys, self.totals[at], 0)
+        out[order] = np.where(self.ngrams[at] == keys, self.totals[at], 0)
+        return out
 
     def walk(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Training count, base and smoothed log-probability of every token, in reading order.
@@ -162,7 +165,7 @@ class Automaton:
         """
         seen = self.count(tokens.keys)
         empty = (seen + ADDED) / self.mass
-        known = self.count(tokens.states)
+        known = np.concatenate((self.count(tokens.states[:1]), seen[:-1]))
         spread = FAILURE_SCALE * np.maximum(known, 1) ** FAILURE_POWER
         smoothed = np.where(known > 0, (self.count(tokens.pairs) + spread * empty) / (known + spread), empty)
         return seen, np.log10(empty), np.log10(smoothed)
