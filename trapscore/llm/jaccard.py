@@ -8,14 +8,15 @@ document that it reaches over links.
    nothing further.
 2. Minhash bands divide the classes into blocks. A pair at the threshold misses
    all blocks with a probability of 1e-8.
-3. In every block each class is compared with the smallest one. This ties large
+3. In every block each class is compared with the one of the smallest id. This ties large
    groups of near copies together with one comparison per member and band.
 4. What is left are blocks with classes from different groups. Each of them is
    joined with itself through a signature tree: leaves hold a bitmap of a class's
    shingles and its size, inner nodes the OR of their children's bitmaps and the
    range of their sizes. The tree is traversed against itself, and a pair of nodes is
    dropped when even its largest possible overlap is too small.
-5. All candidates of steps 3 and 4 are checked on the shingle sets.
+5. All candidates of steps 3 and 4 are checked on the shingle sets. A block passes on
+   only links that join two groups, so it never returns more rows than it has.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ THRESHOLD = 75
 BANDS, BAND_ROWS = 48, 4
 BITMAP_WORDS = 32  # 2048 bits
 FANOUT = 4
-#: A larger block is joined as pairs of parts of about this size.
-BLOCK_ROWS = 4096
+#: A block with more rows or shingles is joined as pairs of parts of about this size.
+BLOCK_ROWS, BLOCK_SHINGLES = 4096, 1 << 22
 
 _FACTORS = np.random.Generator(np.random.PCG64(5)).integers(0, 2**31, BANDS * BAND_ROWS).astype(np.uint32) * 2 + 1
 
@@ -153,14 +154,36 @@ class SignatureTree:
         return a, b
 
 
-def tree_pairs(blocks: DataFrame, threshold: int) -> DataFrame:
-    """Candidate pairs inside each block of ``node``, ``size``, ``bitmap`` and ``root``."""
+def similar(x: np.ndarray, y: np.ndarray, threshold: int) -> bool:
+    """Whether two sets, given as arrays of distinct values, have the similarity of a link."""
+    both = np.concatenate((x, y))
+    both.sort(kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= threshold * (len(both) - shared)
+
+
+def joining_links(bits: np.ndarray, sets: list[np.ndarray], groups: np.ndarray, threshold: int) -> list[tuple[int, int]]:
+    """Links between the groups of a block that the signature tree finds, without those that join nothing new."""
+    groups, out = groups.copy(), []
+    a, b = SignatureTree(bits, np.array([len(s) for s in sets]), groups).pairs(threshold)
+    for at in range(0, len(a), 4096):
+        x, y = a[at:at + 4096], b[at:at + 4096]
+        apart = groups[x] != groups[y]
+        for i, j in zip(x[apart].tolist(), y[apart].tolist()):
+            if groups[i] != groups[j] and similar(sets[i], sets[j], threshold):
+                groups[groups == groups[j]] = groups[i]
+                out.append((i, j))
+    return out
+
+
+def tree_links(blocks: DataFrame, threshold: int) -> DataFrame:
+    """Links that join the groups of each block of ``node``, ``size``, ``bitmap``, ``shingles`` and ``root``."""
     def solve(table: pa.Table):
         table = table.sort_by([("root", "ascending"), ("size", "ascending"), ("node", "ascending")])
         bits = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint64).reshape(len(table), BITMAP_WORDS)
-        ids = table["node"].to_numpy()
-        a, b = SignatureTree(bits, table["size"].to_numpy(), table["root"].to_numpy()).pairs(threshold)
-        return pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b]})
+        sets = [s.values.to_numpy() for s in table["shingles"]]
+        links = np.array(joining_links(bits, sets, table["root"].to_numpy(), threshold), np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_pydict(dict(zip("ab", table["node"].to_numpy()[links.T])))
 
     def run(batches):
         # Blocks follow each other in order; the last one of a batch may go on in the next.
@@ -200,13 +223,14 @@ def _grouped(docs: DataFrame, threshold: int) -> DataFrame:
     """
     found = stage(signatures(docs), "signatures")
     classes = stage(found.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("low", "high")
-                         .agg(F.min(F.struct("doc_id", "text_hash", "bands")).alias("first"))
+                         .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "bands")).alias("first"))
                          .select("low", "high", "first.*", F.monotonically_increasing_id().alias("node")), "classes")
 
-    banded = classes.select("node", F.explode("bands").alias("band"))
-    centres = banded.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last"),
-                                         F.count("*").alias("rows")).filter("centre < last").drop("last")
-    members = stage(banded.join(centres, "band"), "members")
+    banded = classes.select("node", "doc_id", "n_shingles", F.explode("bands").alias("band"))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES))
+    centres = (banded.groupBy("band").agg(F.min_by("node", "doc_id").alias("centre"), F.count("*").alias("rows"),
+                                          parts.alias("parts")).filter("rows > 1").drop("rows"))
+    members = stage(banded.select("node", "band").join(centres, "band"), "members")
     asked = classes.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "text_hash", "node")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     sets = stage(stored_sets(texts.join(asked, ["doc_id", "text_hash"])), "sets")
@@ -218,13 +242,12 @@ def _grouped(docs: DataFrame, threshold: int) -> DataFrame:
     mixed = (grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                     .filter("low < high").select("band"))
     # A block of n parts is joined as all pairs of parts, each of bounded size.
-    parts = F.ceil(F.col("rows") / BLOCK_ROWS)
-    blocks = (grouped.join(mixed, "band").withColumn("own", F.pmod(F.xxhash64("node"), parts))
-                     .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    blocks = (grouped.join(mixed, "band").withColumn("own", F.pmod(F.xxhash64("node"), "parts"))
+                     .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
                      .select("band", "node", "root", F.least("own", "with").alias("part"),
                              F.greatest("own", "with").alias("other"))
-                     .join(sets.select("node", "size", "bitmap"), "node"))
-    further = linked(tree_pairs(blocks, threshold).distinct(), sets, threshold)
+                     .join(sets, "node"))
+    further = tree_links(blocks, threshold)
 
     rooted = (classes.select("low", "high", "doc_id", "text_hash", "node").join(_closed(near, further), "node", "left")
                      .withColumn("root", F.coalesce("root", "node")))
