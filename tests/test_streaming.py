@@ -164,6 +164,27 @@ def test_running_totals_survive_restart(spark, tmp_path):
     assert got == {"cam-1": (3, 2), None: (1, 1), "cam-2": (1, 0)}
 
 
+def test_busy_partition_is_counted_by_several_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from trapscore.sources.stream import EVENT_STREAM_SCHEMA, file_event_stream
+    from trapscore.streaming import alerts
+    folder, seen = str(tmp_path / "events"), []
+    # Events made up for the test: one partition, every record twice.
+    events = spark.range(0, 2_000_000, 100).crossJoin(spark.range(2).select(F.lit(1).alias("copy")))
+    made = {"source_topic": F.lit("scores"), "source_partition": F.lit(0), "source_offset": F.col("id"),
+            "record_ts": F.timestamp_seconds("id"), "device_id": F.lit("cam"), "probability": F.lit(0.1)}
+    names = spark.createDataFrame([], EVENT_STREAM_SCHEMA).schema
+    events.select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in names]).write.parquet(folder)
+    records = alerts.once_each(file_event_stream(spark, folder).select("source_topic", "source_partition", "source_offset"))
+
+    def look(batch, batch_id):
+        seen.extend(batch.groupBy(F.spark_partition_id()).count().collect())
+    (records.writeStream.option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True)
+            .foreachBatch(look).start().awaitTermination())
+    assert sum(r["count"] for r in seen) == 20_000
+    assert max(r["count"] for r in seen) < 15_000
+
+
 def test_upsert_replay_leaves_table_unchanged(spark, tmp_path):
     from trapscore.schemas import SUMMARY_SCHEMA
     from trapscore.streaming.summaries import upserted

@@ -14,7 +14,7 @@ from trapscore.operators import decode
 from trapscore.operators.alerts import DEFAULT_THRESHOLD, build_alerts, check_threshold, encode_alerts, is_alert
 from trapscore.schemas import RECORD_COLUMNS
 from trapscore.sinks import triggered, write_messages
-from trapscore.streaming.partition_order import order_partitions
+from trapscore.streaming.partition_order import once_each
 
 
 _ALERT_MESSAGE = ("priority string, description string, source_topic string, experiment_id string, "
@@ -116,13 +116,13 @@ def start_alert_dedup(events: DataFrame, sink: str, checkpoint: str,
 def running_totals(events: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Events, alerts and latest record time per camera since the stream began.
 
-    Copies of a record are dropped by the per-partition order state, which
-    needs only the last offset of each partition instead of every identity.
+    Copies of a record are dropped by the last offset of each chunk of a partition
+    instead of every identity.
     """
-    cols = ["source_topic", "source_partition", "source_offset", "record_ts", "device_id", "probability"]
-    ordered = order_partitions(events.select(*cols))
-    return (ordered.groupBy(device_norm().alias("device"))
-                   .agg(F.count(F.lit(1)).alias("events"), F.count_if(is_alert(threshold)).alias("alerts"),
+    records = once_each(events.select("source_topic", "source_partition", "source_offset", "record_ts",
+                                      device_norm().alias("device"), is_alert(threshold).alias("alerted")))
+    return (records.groupBy("device")
+                   .agg(F.count(F.lit(1)).alias("events"), F.count_if("alerted").alias("alerts"),
                         F.max("record_ts").alias("last_ts")))
 
 

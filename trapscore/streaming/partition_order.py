@@ -1,74 +1,45 @@
-"""Per-partition arrival order in a stream: copies dropped, partition clock kept.
+"""Each record of a stream once, by its offset.
 
-A topic partition delivers records in offset order. Grouping the stream by
-(topic, partition) with ``applyInPandasWithState`` keeps two numbers of state
-per partition: the largest record time seen (the clock of the late rule) and
-the largest offset processed. Within a micro-batch each partition's rows are
-sorted by offset, copies of an offset are dropped (also across batches and
-restarts), and every row gets ``clock_ts``, the largest earlier record time of
-its partition. The state lives in the query checkpoint, so a restart continues
-each partition's clock exactly.
+A topic partition delivers records in offset order, so the copies of a record can be told by
+the largest offset processed so far. The offsets of a partition are cut into chunks, and
+``applyInPandasWithState`` keeps that one number per chunk: the records of a busy partition are
+spread over several tasks, and no task holds more than a chunk of them at once. The state
+lies in the query checkpoint, so copies are also recognised across batches and restarts.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-STATE_SCHEMA = "clock_us long, last_offset long"
-_NO_CLOCK = np.iinfo(np.int64).min
+STATE_SCHEMA = "last_offset long"
+#: Offsets of a partition that one group holds.
+CHUNK_OFFSETS = 1 << 17
 
 
-def _micros(ts: pd.Series) -> np.ndarray:
-    values = pd.to_datetime(ts)
-    if getattr(values.dt, "tz", None) is not None:
-        values = values.dt.tz_convert("UTC").dt.tz_localize(None)
-    return values.to_numpy(dtype="datetime64[us]").astype(np.int64)
-
-
-def _order_partition(key, batches, state):
-    clock, last = (state.get if state.exists else (None, None))
-    frames = [b for b in batches if len(b)]
+def _new_offsets(key, batches, state):
+    last = state.get[0] if state.exists else None
+    frames = [b.drop_duplicates("source_offset") for b in batches if len(b)]
     if not frames:
         return
-    df = pd.concat(frames, ignore_index=True)
-    df = df.sort_values("source_offset", kind="stable").drop_duplicates("source_offset")
+    df = pd.concat(frames, ignore_index=True).drop_duplicates("source_offset")
     if last is not None:
         df = df[df["source_offset"] > last]
     if df.empty:
         return
-    ts = _micros(df["record_ts"])
-    running = np.maximum.accumulate(ts)
-    seed = _NO_CLOCK if clock is None else clock
-    prev = np.maximum(np.concatenate([[seed], running[:-1]]), seed)
-    clock_ts = pd.Series(pd.to_datetime(prev, unit="us"), index=df.index)
-    clock_ts[prev == _NO_CLOCK] = pd.NaT
-    new_clock = int(max(running[-1], seed))
-    state.update((new_clock, int(df["source_offset"].max())))
-    yield df.assign(clock_ts=clock_ts.to_numpy())
+    state.update((int(df["source_offset"].max()),))
+    yield df
 
 
-def order_partitions(stream: DataFrame) -> DataFrame:
-    """Rows of each topic partition in offset order, copies dropped, with ``clock_ts``.
+def once_each(stream: DataFrame, chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
+    """The rows of a stream without copies of a record.
 
-    pandas cannot tell NaN from null in a float column, so each floating column
-    travels with a NaN flag through the Python step and is restored after it.
+    Floating columns would lose the difference between NaN and null on the way through
+    pandas: turn them into what is asked of them before.
     """
-    floats = [f.name for f in stream.schema.fields
-              if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    flagged = stream
-    for c in floats:
-        flagged = flagged.withColumn(f"_nan_{c}", F.coalesce(F.isnan(c), F.lit(False)))
-    out_schema = T.StructType(list(flagged.schema.fields)
-                              + [T.StructField("clock_ts", T.TimestampType(), True)])
-    ordered = (flagged.groupBy("source_topic", "source_partition")
-                      .applyInPandasWithState(_order_partition, out_schema, STATE_SCHEMA, "append",
-                                              GroupStateTimeout.NoTimeout))
-    for c in floats:
-        ordered = (ordered.withColumn(c, F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)))
-                          .drop(f"_nan_{c}"))
-    return ordered
+    chunked = stream.withColumn("_chunk", F.floor(F.col("source_offset") / F.lit(chunk_offsets)))
+    return (chunked.groupBy("source_topic", "source_partition", "_chunk")
+                   .applyInPandasWithState(_new_offsets, chunked.schema, STATE_SCHEMA, "append",
+                                           GroupStateTimeout.NoTimeout).drop("_chunk"))
