@@ -14,7 +14,7 @@ from trapscore.operators.calibration import fit_platt
 from trapscore.operators.sampling import sampled_event_audit
 from trapscore.operators.scores import flattened_scores_explode
 from trapscore.session import path_exists
-from trapscore.streaming.summaries import _merge_into
+from trapscore.streaming.summaries import upserted
 
 ENVELOPE = "source_topic string, source_partition int, source_offset long, "
 
@@ -63,13 +63,17 @@ def test_all_surrounding_white_space_is_removed(spark):
 
 
 def test_failed_read_stops_the_upsert_and_keeps_the_table(spark, tmp_path):
-    table = tmp_path / "table"
+    table, keys = tmp_path / "table", ["group_key", "window_start"]
     assert not path_exists(spark, str(table))
-    table.mkdir()
-    (table / "part-0.parquet").write_bytes(b"not parquet")
     batch = spark.sql("""SELECT 'k' AS group_key, 'd' AS device_id, 'e' AS experiment_id, 'Save' AS image_decision,
         timestamp'2026-03-01' AS window_start, timestamp'2026-03-01' AS window_end, 0.5D AS average_probability,
         1L AS event_count""")
+    upserted(spark, str(table)).upsert(batch, keys, "job", 0)
+    stored = list(table.glob("data/*/day=*/*.parquet"))
+    for file in stored:
+        file.write_bytes(b"not parquet")
+    versions = os.listdir(table / "versions")
     with pytest.raises(Exception):
-        _merge_into(str(table), ["group_key", "window_start"])(batch, 0)
-    assert os.listdir(table) == ["part-0.parquet"]
+        upserted(spark, str(table)).upsert(batch, keys, "job", 1)
+    assert os.listdir(table / "versions") == versions
+    assert stored and all(file.read_bytes() == b"not parquet" for file in stored)
