@@ -145,6 +145,26 @@ def test_alert_dedup_survives_restart(spark, tmp_path):
     assert spark.read.parquet(sink).count() == 3
 
 
+def test_alert_dedup_keeps_the_earliest_of_a_trigger_without_python(spark, tmp_path):
+    from trapscore.sources.stream import EVENT_STREAM_SCHEMA, file_event_stream
+    from trapscore.streaming import alerts
+
+    folder, sink, ck = str(tmp_path / "events"), str(tmp_path / "alerts"), str(tmp_path / "ck")
+    # Events made up for the test: (partition, offset, image id, probability), with copies, null ids and odd values.
+    first = [(1, 2, "A", 0.1), (1, 9, "A", 0.1), (1, 1, "A", 0.9), (1, 2, "A", 0.1), (2, 1, None, 0.1), (2, 2, "", None),
+             (2, 3, "N", float("nan")), (2, 4, " A", -1.0)]
+    second = [(0, 1, "A", 0.1), (0, 7, "D", 0.1), (0, 5, "D", 0.1), (1, 3, "D", 0.1), (3, 1, "", 0.0)]
+    for batch in (first, second, [(0, 9, None, 0.1)]):
+        rows = [(None, T0, "scores", p, o, 1, img, None, None, None, None, "m1", "fox", prob, None, "Save",
+                 "cam-1", "e1", None, None) for p, o, img, prob in batch]
+        spark.createDataFrame(rows, EVENT_STREAM_SCHEMA).repartition(3).write.mode("append").parquet(folder)
+        alerts.start_alert_dedup(file_event_stream(spark, folder), sink, ck).awaitTermination()
+    got = sorted((r["UUID"], r["source_partition"], r["source_offset"]) for r in spark.read.parquet(sink).collect())
+    assert got == [("", 2, 2), (" A", 2, 4), ("A", 1, 2), ("D", 0, 5)]
+    plan = alerts.alert_once_per_image(file_event_stream(spark, folder))._jdf.queryExecution().analyzed().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+
+
 def test_running_totals_survive_restart(spark, tmp_path):
     from trapscore.sources.stream import EVENT_STREAM_SCHEMA, file_event_stream
     from trapscore.streaming.alerts import start_running_totals

alert_stream_dedup: keep the alerted images in a streaming aggregation

Symptom: Suppressing redelivered alerts took 1911 CPU seconds per GB of input, and the state step of each trigger was its slowest stage.
Evidence: 1593 of these seconds were Python, which was called once for every alerted image; reading the events was a small part.
Fix: The first alert and the first and last trigger of an image are now built-in aggregates; a trigger appends the images it sees for the first time to its own folder of the sink. Streams that are already running need a new checkpoint and sink.
Effect: at 1 GB of input CPU 1871 -> 558 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.35 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 8065 -> 1258 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 20.05 -> 20.05 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 126 -> 126 MB; with hot keys, at 1 GB of input CPU 1652 -> 564 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.35 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trapscore.functions.columns import MICROS_PER_MINUTE, device_norm, seconds_between
 from trapscore.operators import decode
@@ -71,46 +68,30 @@ def published_alerts(spark: SparkSession, sink: str) -> DataFrame:
                     .dropDuplicates(["source_topic", "source_partition", "source_offset"]))
 
 
-_FIRST_ALERT_SCHEMA = T.StructType([
-    T.StructField("UUID", T.StringType()),
-    T.StructField("source_topic", T.StringType()),
-    T.StructField("source_partition", T.IntegerType()),
-    T.StructField("source_offset", T.LongType()),
-])
-
-
-def _first_alert(key, batches, state):
-    """Emit an image's first alert once; later deliveries are suppressed."""
-    if state.exists:
-        return
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    df = pd.concat(frames, ignore_index=True).sort_values(["source_partition", "source_offset"])
-    state.update((True,))
-    yield df.head(1)[["UUID", "source_topic", "source_partition", "source_offset"]]
-
-
 def alert_once_per_image(events: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Alerts with redeliveries suppressed: at most one alert per UUID, ever.
+    """Alerts with redeliveries suppressed: at most one alert per UUID, ever. For output mode "update".
 
-    State is one flag per alerted UUID (in the checkpoint, so it survives
-    restarts); within a batch the earliest (partition, offset) wins.
+    State is one row per alerted UUID (in the checkpoint, so it survives restarts). All rows
+    of a trigger share its time, so an image is new as long as its first and last trigger are
+    the same; within a trigger the earliest (partition, offset) wins.
     """
     alerts = events.filter(is_alert(threshold) & F.col("UUID").isNotNull()).select(
-        "UUID", "source_topic", "source_partition", "source_offset")
-    return (alerts.groupBy("UUID")
-                  .applyInPandasWithState(_first_alert, _FIRST_ALERT_SCHEMA, "seen boolean", "append",
-                                          GroupStateTimeout.NoTimeout))
+        "UUID", F.struct("source_partition", "source_offset", "source_topic").alias("alert"),
+        F.current_timestamp().alias("trigger"))
+    images = alerts.groupBy("UUID").agg(F.min("alert").alias("alert"), F.min("trigger").alias("first_trigger"),
+                                        F.max("trigger").alias("last_trigger"))
+    return (images.filter(F.col("first_trigger") == F.col("last_trigger"))
+                  .select("UUID", "alert.source_topic", "alert.source_partition", "alert.source_offset"))
 
 
 def start_alert_dedup(events: DataFrame, sink: str, checkpoint: str,
                       threshold: float = DEFAULT_THRESHOLD, available_now: bool = True):
-    writer = (alert_once_per_image(events, threshold).writeStream.outputMode("append")
-              .format("parquet").option("path", sink).option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Append the first alert of each image to ``sink``, a folder per trigger (overwritten on retry)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    writer = (alert_once_per_image(events, threshold).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    return triggered(writer, available_now).start()
 
 
 def running_totals(events: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
