@@ -12,7 +12,7 @@ from trapscore.functions.columns import text_norm
 from trapscore.operators.activity import anomaly_devices
 from trapscore.operators.calibration import fit_platt
 from trapscore.operators.sampling import sampled_event_audit
-from trapscore.operators.scores import flattened_scores_explode
+from trapscore.operators.scores import flattened_scores_explode, score_margin
 from trapscore.session import path_exists
 from trapscore.streaming.summaries import upserted
 
@@ -58,6 +58,18 @@ def test_score_lists_with_text_behind_them_are_left_out(spark):
     assert sorted((r.source_offset, r.label, r.probability) for r in found) == [(0, "fox", 0.5), (1, "fox", 0.5)]
 
 
+def test_margin_of_odd_and_copied_score_lists(spark):
+    texts = ['[{"label": "a", "probability": 0.2}, 5, null, {"label": "b", "probability": 0.5}, {"label": "c", "probability": 0.5}]',
+             '[{"label": "a", "probability": "0.9"}, {"label": 7, "probability": 1}]', '[{"label": "a", "probability": null}]',
+             '[{"label": "a", "probability": 0.3}, {"label": "a", "label": "b"}]', "[]", "", "null", None]
+    rows = events(spark, [(t,) for t in texts], "flattened_scores string")
+    found = score_margin(rows.union(rows))
+    assert sorted(tuple(r)[2:] for r in found.collect()) == [(0, "b", 0.5, 0.5, 0.0, 3), (1, None, 1.0, None, None, 1)]
+    # A filter that parses the lists would do so once more than the projection.
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if line.strip(" :+-").startswith("Filter") and "from_json" in line]
+
+
 def test_all_surrounding_white_space_is_removed(spark):
     assert spark.createDataFrame([("\t Cam 1\r\n",)], "d string").select(text_norm("d")).first()[0] == "cam 1"
 
