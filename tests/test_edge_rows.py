@@ -12,7 +12,7 @@ from trapscore.functions.columns import text_norm
 from trapscore.operators.activity import anomaly_devices
 from trapscore.operators.calibration import fit_platt
 from trapscore.operators.sampling import sampled_event_audit
-from trapscore.operators.scores import flattened_scores_explode, score_margin
+from trapscore.operators.scores import flattened_scores_explode, label_mismatch, score_margin
 from trapscore.session import path_exists
 from trapscore.streaming.summaries import upserted
 
@@ -70,6 +70,15 @@ def test_margin_of_odd_and_copied_score_lists(spark):
     assert not [line for line in plan if line.strip(" :+-").startswith("Filter") and "from_json" in line]
 
 
+def test_labels_are_checked_against_lists_that_are_parsed_once(spark):
+    lists = ['[{"label": "Red Fox", "probability": 0.5}, {"label": "elk", "probability": 0.4}]', '[{"label": 7, "probability": 1}]']
+    rows = [("red_fox ", lists[0]), ("elk", lists[0]), (None, lists[0]), ("7", lists[1]), (None, lists[1]), ("elk", "[]"), ("elk", None)]
+    found = label_mismatch(events(spark, [(label, 0.5, t) for label, t in rows], "label string, probability double, flattened_scores string"))
+    assert sorted((r.source_offset, r.label, r.top_label) for r in found.collect()) == [
+        (1, "elk", "Red Fox"), (2, None, "Red Fox"), (3, "7", None), (4, None, None)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_all_surrounding_white_space_is_removed(spark):
     assert spark.createDataFrame([("\t Cam 1\r\n",)], "d string").select(text_norm("d")).first()[0] == "cam 1"
 
